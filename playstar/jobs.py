@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.config import run_dir
-from playstar.operators import loaders, reports, staging, star
+from playstar.operators import activity, approx, graph, loaders, quality, reports, staging, star
 from playstar.plans import warehouse as wh_plan
 from playstar.sources.tables import (
     LOG_PATHS,
@@ -31,12 +31,17 @@ from playstar.sources.tables import (
 
 
 def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of staging_events derived from the parsed log (rejects left out)."""
-    return staging.staged_events(read_table(spark, data_dir, PARSED_LOG))
+    """Rows of staging_events derived from the parsed log (rejects left out).
+
+    The staged rows are checkpointed to the shared folder, as a stored staging
+    table would be: analyses then start from plain typed columns instead of
+    re-deriving eighteen validated conversions inside every plan.
+    """
+    return staging.staged_events(read_table(spark, data_dir, PARSED_LOG)).checkpoint(eager=True)
 
 
 def staged_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.staged_songs(read_table(spark, data_dir, PARSED_CATALOG))
+    return staging.staged_songs(read_table(spark, data_dir, PARSED_CATALOG)).checkpoint(eager=True)
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,3 +289,127 @@ def plays_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_by_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.plays_by_location_rollup(_fact(spark, data_dir))
+
+
+# ---------------------------------------------------------------- activity
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.daily_active_users(staged_events(spark, data_dir))
+
+
+def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.monthly_active_users(staged_events(spark, data_dir))
+
+
+def listening_time_by_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.listening_time_by_user_day(staged_events(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.session_summary(staged_events(spark, data_dir))
+
+
+def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.inactivity_sessions(staged_events(spark, data_dir))
+
+
+def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_level_history(staged_events(spark, data_dir))
+
+
+def level_changes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.level_changes_by_month(staged_events(spark, data_dir))
+
+
+def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.current_users(staged_events(spark, data_dir))
+
+
+def first_play_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.first_play_per_user(staged_events(spark, data_dir))
+
+
+def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.churned_users(staged_events(spark, data_dir))
+
+
+def retention_by_registration_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.retention_by_registration_cohort(staged_events(spark, data_dir))
+
+
+def back_to_back_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.back_to_back_repeats(staged_events(spark, data_dir))
+
+
+# ---------------------------------------------------------------- quality and matching
+
+
+def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unmatched_plays(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+
+
+def match_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.match_rate_by_day(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+
+
+def normalized_song_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.normalized_song_matches(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+
+
+def duplicate_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_log_rows(read_table(spark, data_dir, PARSED_LOG))
+
+
+def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_events(read_table(spark, data_dir, PARSED_LOG))
+
+
+def artist_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.artist_name_conflicts(read_table(spark, data_dir, PARSED_CATALOG))
+
+
+def duplicate_song_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_song_titles(read_table(spark, data_dir, PARSED_CATALOG))
+
+
+def song_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.song_id_conflicts(read_table(spark, data_dir, PARSED_CATALOG))
+
+
+def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    events, songs = staged_events(spark, data_dir), staged_songs(spark, data_dir)
+    return quality.orphan_fact_keys(
+        star.fact_songplays(events, songs), star.dim_users(events), star.dim_songs(songs),
+        star.dim_artists(songs), star.dim_times(events),
+    )
+
+
+# ---------------------------------------------------------------- graphs and estimates
+
+
+def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.next_song_transitions(staged_events(spark, data_dir))
+
+
+def song_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.pagerank(graph.next_song_transitions(staged_events(spark, data_dir)))
+
+
+def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_listeners_per_song(_fact(spark, data_dir))
+
+
+def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_quantiles(activity.session_summary(staged_events(spark, data_dir)), "events", "events")
+
+
+def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_hitter_songs(_fact(spark, data_dir), 0.01)
+
+
+SAMPLE_SEED = 20240101
+
+
+def sample_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sample_rows(_fact(spark, data_dir), 0.01, SAMPLE_SEED, ["songplay_id"])
