@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playstar.config import run_dir
 from playstar.operators import activity, approx, graph, loaders, quality, reports, staging, star
+from playstar.plans import incremental
 from playstar.plans import warehouse as wh_plan
 from playstar.sources.tables import (
     LOG_PATHS,
@@ -413,3 +414,73 @@ SAMPLE_SEED = 20240101
 
 def sample_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.sample_rows(_fact(spark, data_dir), 0.01, SAMPLE_SEED, ["songplay_id"])
+
+
+# ---------------------------------------------------------------- stored warehouse runs
+
+
+def _batch_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good rows of the newly delivered raw log files."""
+    staged, _ = loaders.load_events(read_table(spark, data_dir, RAW_LOG_LINES), _log_paths(spark, data_dir))
+    return staged.checkpoint(eager=True)
+
+
+def _stored_star(spark: SparkSession, data_dir: str, purpose: str) -> wh_plan.Warehouse:
+    wh = new_warehouse(spark, purpose)
+    wh.replace("staging_events", staged_events(spark, data_dir))
+    wh.replace("staging_songs", staged_songs(spark, data_dir))
+    wh_plan.build_star(wh, "overwrite")
+    return wh
+
+
+def incremental_star_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star over the parsed log, then merge the newly delivered log batch into it."""
+    wh = _stored_star(spark, data_dir, "incremental-star")
+    incremental.add_event_batch(wh, _batch_events(spark, data_dir))
+    return wh.read("songplays")
+
+
+def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store current users of the parsed log, then merge in the users of the new log batch."""
+    wh = new_warehouse(spark, "upsert-users")
+    wh.replace("current_users", activity.current_users(staged_events(spark, data_dir)))
+    incremental.upsert_current_users(wh, "current_users", _batch_events(spark, data_dir))
+    return wh.read("current_users")
+
+
+def export_songplays_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = run_dir(spark, "songplays-export")
+    incremental.export_by_month(_fact(spark, data_dir), path)
+    return incremental.folder_rows(spark, path)
+
+
+def restart_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resumable load of the delivered log files, run as interrupted pieces, then completed and rerun.
+
+    The first run stops after one batch, as a crash would; the next run
+    resumes from the committed batches; a final rerun finds nothing to do.
+    """
+    lines = read_table(spark, data_dir, RAW_LOG_LINES)
+    paths = _log_paths(spark, data_dir)
+    load = incremental.ResumableEventLoad(spark, run_dir(spark, "resumable-load"), files_per_batch=2)
+    load.run(lines, paths, max_batches=1)
+    load.run(lines, paths)
+    load.run(lines, paths)
+    return load.staged()
+
+
+def load_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw files to report: load and quarantine, store staging, rebuild the star, report from stored tables."""
+    wh = new_warehouse(spark, "load-build-report")
+    events, bad_lines = loaders.load_events(read_table(spark, data_dir, RAW_LOG_LINES), _log_paths(spark, data_dir))
+    songs, bad_files = loaders.load_songs(read_table(spark, data_dir, RAW_SONG_FILES))
+    wh.replace("log_quarantine", bad_lines)
+    wh.replace("song_quarantine", bad_files)
+    wh_plan.load_staging(wh, events, songs, "overwrite")
+    wh_plan.build_star(wh, "overwrite")
+    fact = wh.read("songplays")
+    song_counts = reports.plays_by_song(star.star_join(fact, wh.read("artists"), wh.read("songs")))
+    return reports.warehouse_report(
+        wh.read("staging_events"), wh.read("staging_songs"),
+        reports.top_song(song_counts), reports.top_location(reports.plays_by_location(fact)),
+    )
