@@ -18,6 +18,7 @@ from playstar.config import run_dir
 from playstar.operators import activity, approx, graph, loaders, quality, reports, staging, star
 from playstar.plans import incremental
 from playstar.plans import warehouse as wh_plan
+from playstar.streaming import log_stream
 from playstar.sources.tables import (
     LOG_PATHS,
     PARSED_CATALOG,
@@ -484,3 +485,50 @@ def load_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
         wh.read("staging_events"), wh.read("staging_songs"),
         reports.top_song(song_counts), reports.top_location(reports.plays_by_location(fact)),
     )
+
+
+# ---------------------------------------------------------------- streams
+
+_LOG_FILE = f"{PARSED_LOG}.parquet"
+
+
+def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_stream.read_log_stream(spark, data_dir, _LOG_FILE)
+
+
+def stream_plays_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = run_dir(spark, "stream-plays-per-minute")
+    log_stream.plays_per_minute(_log_stream(spark, data_dir), f"{base}/out", f"{base}/checkpoint")
+    return log_stream.plays_per_minute_result(spark, f"{base}/out")
+
+
+def stream_top_songs_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = run_dir(spark, "stream-top-songs")
+    log_stream.song_counts_hourly(_log_stream(spark, data_dir), f"{base}/out", f"{base}/checkpoint")
+    return log_stream.top_songs_hourly_result(spark, f"{base}/out")
+
+
+def stream_active_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = run_dir(spark, "stream-active-users")
+    log_stream.active_users_daily(_log_stream(spark, data_dir), f"{base}/out", f"{base}/checkpoint")
+    return log_stream.active_users_daily_result(spark, f"{base}/out")
+
+
+def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = run_dir(spark, "stream-dedup")
+    log_stream.dedup_records(_log_stream(spark, data_dir), f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")
+
+
+def stream_songplays_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = run_dir(spark, "stream-songplays")
+    songs = staged_songs(spark, data_dir)
+    log_stream.songplays_append(_log_stream(spark, data_dir), songs, f"{base}/out", f"{base}/checkpoint")
+    return log_stream.songplays_result(spark, f"{base}/out")
+
+
+def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = run_dir(spark, "stream-sessions")
+    log_stream.clean_events_stream(_log_stream(spark, data_dir), f"{base}/clean", f"{base}/clean-checkpoint")
+    log_stream.closed_sessions(spark, f"{base}/clean", f"{base}/closed", f"{base}/closed-checkpoint")
+    return log_stream.sessions_result(spark, f"{base}/clean", f"{base}/closed")
