@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.config import run_dir
-from playstar.operators import activity, approx, graph, loaders, quality, reports, staging, star
+from playstar.operators import activity, approx, graph, loaders, pairs, quality, reports, staging, star
 from playstar.plans import incremental
 from playstar.plans import warehouse as wh_plan
 from playstar.streaming import log_stream
@@ -532,3 +532,14 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     log_stream.clean_events_stream(_log_stream(spark, data_dir), f"{base}/clean", f"{base}/clean-checkpoint")
     log_stream.closed_sessions(spark, f"{base}/clean", f"{base}/closed", f"{base}/closed-checkpoint")
     return log_stream.sessions_result(spark, f"{base}/clean", f"{base}/closed")
+
+
+# ---------------------------------------------------------------- pairs
+
+
+def song_cooccurrence_in_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pairs.song_cooccurrence(_fact(spark, data_dir))
+
+
+def artist_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pairs.artist_similarity(_fact(spark, data_dir))
