@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.config import run_dir
-from playstar.operators import activity, approx, graph, loaders, pairs, quality, reports, staging, star
+from playstar.operators import activity, approx, graph, loaders, models, pairs, quality, reports, staging, star
 from playstar.plans import incremental
 from playstar.plans import warehouse as wh_plan
 from playstar.streaming import log_stream
@@ -543,3 +543,23 @@ def song_cooccurrence_in_sessions(spark: SparkSession, data_dir: str) -> DataFra
 
 def artist_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.artist_similarity(_fact(spark, data_dir))
+
+
+# ---------------------------------------------------------------- models
+
+
+def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.recommend_songs(_fact(spark, data_dir), k=10)
+
+
+def listener_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.listener_segments(staged_events(spark, data_dir))
+
+
+def predict_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.upgrade_scores(staged_events(spark, data_dir))
+
+
+def predict_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    cancellations = models.cancellations_of(read_table(spark, data_dir, PARSED_LOG))
+    return models.churn_scores(staged_events(spark, data_dir), cancellations)
