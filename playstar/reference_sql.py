@@ -213,3 +213,122 @@ ORACLES: dict[str, str] = {
     "plays_by_platform": PLAYS_BY_PLATFORM,
     "plays_by_location_rollup": PLAYS_BY_LOCATION_ROLLUP,
 }
+
+# Distinct staged events with a listener and a timestamp.
+CLEAN_EVENTS_CTE = """
+ce AS (SELECT DISTINCT * FROM se WHERE userId IS NOT NULL AND ts IS NOT NULL)"""
+
+_CLEAN = _with(STAGED_EVENTS_CTE, CLEAN_EVENTS_CTE)
+
+DAILY_ACTIVE_USERS = _EVENTS + """
+SELECT CAST(ts AS DATE) AS day, count(DISTINCT userId) AS active_users,
+  count(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM se WHERE userId IS NOT NULL AND ts IS NOT NULL GROUP BY 1"""
+
+MONTHLY_ACTIVE_USERS = _EVENTS + """
+SELECT CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
+  count(DISTINCT userId) AS active_users, count(DISTINCT userId) FILTER (WHERE level = 'paid') AS paid_users
+FROM se WHERE userId IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2"""
+
+LISTENING_TIME_BY_USER_DAY = _CLEAN + """
+SELECT userId AS user_id, CAST(ts AS DATE) AS day, count(*) AS plays,
+  CAST(coalesce(sum(length), 0) AS DECIMAL(19,5)) AS seconds
+FROM ce WHERE page = 'NextSong' GROUP BY 1, 2"""
+
+SESSION_SUMMARY = _CLEAN + """
+SELECT userId AS user_id, sessionId AS session_id, min(ts) AS started_at, max(ts) AS ended_at,
+  count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+  count(DISTINCT (artist, song)) FILTER (WHERE page = 'NextSong' AND artist IS NOT NULL AND song IS NOT NULL) AS songs
+FROM ce WHERE sessionId IS NOT NULL GROUP BY 1, 2"""
+
+INACTIVITY_SESSIONS = _CLEAN + """,
+g AS (SELECT userId, ts, page,
+        CASE WHEN lag(ts) OVER (PARTITION BY userId ORDER BY ts) IS NULL
+               OR ts - lag(ts) OVER (PARTITION BY userId ORDER BY ts) > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session
+      FROM ce),
+n AS (SELECT *, sum(new_session) OVER (PARTITION BY userId ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT userId AS user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events,
+  count(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM n GROUP BY userId, sid"""
+
+FIRST_PLAY_PER_USER = _CLEAN + """
+SELECT user_id, first_play_at, song, artist FROM (
+  SELECT userId AS user_id, ts AS first_play_at, song, artist,
+    row_number() OVER (PARTITION BY userId ORDER BY ts, song ASC NULLS LAST, artist ASC NULLS LAST) AS rn
+  FROM ce WHERE page = 'NextSong') r WHERE rn = 1"""
+
+NEXT_SONG_TRANSITIONS = _CLEAN + """,
+p AS (SELECT userId, sessionId, artist, song,
+        lag(artist) OVER w AS from_artist, lag(song) OVER w AS from_song
+      FROM ce WHERE page = 'NextSong' AND sessionId IS NOT NULL AND artist IS NOT NULL AND song IS NOT NULL
+      WINDOW w AS (PARTITION BY userId, sessionId ORDER BY ts, itemInSession NULLS FIRST, artist, song))
+SELECT from_artist, from_song, artist AS to_artist, song AS to_song, count(*) AS transitions
+FROM p WHERE from_artist IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
+BACK_TO_BACK_REPEATS = _CLEAN + """,
+p AS (SELECT userId, artist, song, lag(artist) OVER w AS pa, lag(song) OVER w AS ps
+      FROM ce WHERE page = 'NextSong' AND sessionId IS NOT NULL
+      WINDOW w AS (PARTITION BY userId, sessionId ORDER BY ts, itemInSession NULLS FIRST, artist NULLS FIRST, song NULLS FIRST))
+SELECT userId AS user_id, count(*) AS plays,
+  count(*) FILTER (WHERE artist = pa AND song = ps) AS repeats
+FROM p GROUP BY 1"""
+
+UNMATCHED_PLAYS = _with(STAGED_EVENTS_CTE, STAGED_SONGS_CTE) + """
+SELECT artist, song, count(*) AS plays FROM se e
+WHERE page = 'NextSong' AND NOT EXISTS (SELECT 1 FROM ss s WHERE s.title = e.song AND s.artist_name = e.artist)
+GROUP BY 1, 2"""
+
+MATCH_RATE_BY_DAY = _with(STAGED_EVENTS_CTE, STAGED_SONGS_CTE) + """,
+k AS (SELECT DISTINCT title, artist_name FROM ss WHERE title IS NOT NULL AND artist_name IS NOT NULL),
+m AS (SELECT CAST(e.ts AS DATE) AS day, k.title IS NOT NULL AS hit
+      FROM se e LEFT JOIN k ON k.title = e.song AND k.artist_name = e.artist
+      WHERE e.page = 'NextSong' AND e.ts IS NOT NULL)
+SELECT day, count(*) AS plays, count(*) FILTER (WHERE hit) AS matched,
+  CAST(count(*) FILTER (WHERE hit) AS DOUBLE) / count(*) AS rate FROM m GROUP BY 1"""
+
+DUPLICATE_LOG_ROWS = """
+SELECT log_file, sum(n) AS rows, count(*) AS distinct_rows, sum(n) - count(*) AS extra_rows
+FROM (SELECT log_file, artist, auth, firstName, gender, itemInSession, lastName, length, level, location,
+        method, page, registration, sessionId, song, status, ts, userAgent, userId, count(*) AS n
+      FROM play_log GROUP BY ALL) g
+GROUP BY log_file HAVING sum(n) > count(*)"""
+
+LATE_EVENTS = """
+SELECT log_file, file_date, count(*) AS late_rows, CAST(max(file_date - event_day) AS INTEGER) AS max_days_late
+FROM (SELECT log_file, CAST(regexp_extract(log_file, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS file_date,
+        CAST(epoch_ms(ts) AS DATE) AS event_day FROM play_log WHERE ts IS NOT NULL) t
+WHERE event_day < file_date GROUP BY 1, 2"""
+
+ARTIST_NAME_CONFLICTS = """
+SELECT artist_id, list_sort(list(DISTINCT artist_name)) AS names, count(*) AS records
+FROM song_catalog WHERE artist_id IS NOT NULL AND artist_name IS NOT NULL
+GROUP BY artist_id HAVING count(DISTINCT artist_name) >= 2"""
+
+DUPLICATE_SONG_TITLES = """
+SELECT title, artist_name, list_sort(list(DISTINCT song_id)) AS song_ids
+FROM song_catalog WHERE title IS NOT NULL AND artist_name IS NOT NULL AND song_id IS NOT NULL
+GROUP BY title, artist_name HAVING count(DISTINCT song_id) >= 2"""
+
+SONG_ID_CONFLICTS = """
+SELECT song_id, count(*) AS versions, sum(n) AS records
+FROM (SELECT song_id, num_songs, artist_id, artist_latitude, artist_longitude, artist_location, artist_name,
+        title, duration, year, count(*) AS n FROM song_catalog GROUP BY ALL) g
+GROUP BY song_id HAVING count(*) > 1"""
+
+ORACLES.update({
+    "daily_active_users": DAILY_ACTIVE_USERS,
+    "monthly_active_users": MONTHLY_ACTIVE_USERS,
+    "listening_time_by_user_day": LISTENING_TIME_BY_USER_DAY,
+    "session_summary": SESSION_SUMMARY,
+    "inactivity_sessions": INACTIVITY_SESSIONS,
+    "first_play_per_user": FIRST_PLAY_PER_USER,
+    "next_song_transitions": NEXT_SONG_TRANSITIONS,
+    "back_to_back_repeats": BACK_TO_BACK_REPEATS,
+    "unmatched_plays": UNMATCHED_PLAYS,
+    "match_rate_by_day": MATCH_RATE_BY_DAY,
+    "duplicate_log_rows": DUPLICATE_LOG_ROWS,
+    "late_events": LATE_EVENTS,
+    "artist_name_conflicts": ARTIST_NAME_CONFLICTS,
+    "duplicate_song_titles": DUPLICATE_SONG_TITLES,
+    "song_id_conflicts": SONG_ID_CONFLICTS,
+})
