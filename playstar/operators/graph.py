@@ -57,8 +57,8 @@ def pagerank(transitions: DataFrame, damping: float = DAMPING, tolerance: float
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     ranks = ranks.join(has_out, "node", "left").select("node", "rank", F.coalesce("has_out", F.lit(False)).alias("has_out"))
     ranks = ranks.checkpoint(eager=True)
+    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_iterations):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         base = (1.0 - damping) / n + damping * dangling / n
         flow = edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("node")
@@ -67,7 +67,11 @@ def pagerank(transitions: DataFrame, damping: float = DAMPING, tolerance: float
             "node", "has_out", "__old",
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("__in"), F.lit(0.0))).alias("rank"),
         ).checkpoint(eager=True)
-        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("__old")))).first()[0]
+        # One pass gives both the change and the next dangling mass.
+        change, dangling = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("__old"))),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
+        ).first()
         ranks = new.select("node", "rank", "has_out")
         if change < tolerance:
             break
