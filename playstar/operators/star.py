@@ -65,8 +65,13 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def fact_songplays(events: DataFrame, songs: DataFrame, start: int = 0) -> DataFrame:
-    """The songplays fact: distinct matched plays, each with a dense bigint id from `start`."""
-    rows = songplay_rows(events, songs)
+    """The songplays fact: distinct matched plays, each with a dense bigint id from `start`.
+
+    The distinct rows are checkpointed to the shared folder first: numbering
+    reads them twice (per-bucket counts and the numbering window), and the
+    checkpoint keeps that from running the join twice.
+    """
+    rows = songplay_rows(events, songs).checkpoint(eager=True)
     return with_dense_id(rows, "songplay_id", SONGPLAY_KEY, start).select("songplay_id", *SONGPLAY_KEY)
 
 
