@@ -1,0 +1,58 @@
+"""Joins that split hot keys across tasks.
+
+One track can hold a large share of all plays, and a shuffle join sends every
+row of a key to one task. Adaptive execution splits such partitions when it is
+on; this module does it explicitly so the plan holds without it:
+
+1. count rows per join key on the large side (partial aggregation, so the
+   shuffle carries one row per key and task);
+2. keep the keys above ``rows_per_task`` rows, hottest first, at most
+   ``max_hot_keys`` of them: a list whose size is bounded by that cap, so
+   broadcasting it is safe;
+3. give each large-side row of a hot key a salt in [0, salts) from a hash of
+   the row, and repeat each small-side row of a hot key once per salt;
+4. join on key and salt.
+
+Keys beyond the cap simply stay unsalted; the join is exact either way.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_TASK = 2_000_000
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int = ROWS_PER_TASK, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """(keys..., __salts) for keys with more than `rows_per_task` rows, at most `max_hot_keys` of them."""
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    counts = df.where(present).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__rows")
+    )
+    hot = counts.where(F.col("__rows") > F.lit(rows_per_task))
+    top = hot.orderBy(F.col("__rows").desc()).limit(max_hot_keys)
+    return top.select(*keys, F.ceil(F.col("__rows") / F.lit(rows_per_task)).cast("int").alias("__salts"))
+
+
+def salted_inner_join(large: DataFrame, small: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+    """Inner equi-join of large and small on same-named `keys`, with hot keys spread over salts.
+
+    The salt of a large-side row is a hash of all its columns, so a retried
+    task gives every row the same salt again.
+    """
+    salts = F.broadcast(hot)
+    big = large.join(salts, keys, "left").withColumn(
+        "__salt",
+        F.when(F.col("__salts").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.col("__salts")).cast("int")
+        ),
+    ).drop("__salts")
+    little = small.join(salts, keys, "left").withColumn(
+        "__salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__salts"), F.lit(1)) - 1))
+    ).drop("__salts")
+    return big.join(little, [*keys, "__salt"]).drop("__salt")
+

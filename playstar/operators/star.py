@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playstar.functions import timeparts as tp
 from playstar.operators.keys import with_dense_id
+from playstar.operators.skew import ROWS_PER_TASK, hot_keys, salted_inner_join
 from playstar.schemas import SONGPLAY_KEY
 
 MATCH_COLUMNS = [
@@ -22,23 +23,22 @@ MATCH_COLUMNS = [
 ]
 
 
-def match_events_to_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
+def match_events_to_songs(events: DataFrame, songs: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Every (event, catalogue record) pair with equal title and artist name, byte for byte.
 
     An inner equi-join: NULL keys match nothing, and repeated records on either
-    side multiply the pairs. The join is left to the planner: AQE broadcasts
-    the catalogue when its measured size allows and otherwise splits skewed
-    partitions of a sort-merge join (one track may hold a large share of plays).
+    side multiply the pairs. Tracks with more than `rows_per_task` events are
+    salted (see ``skew``), so one very popular track is joined by many tasks.
     """
     e = events.select("ts", "userId", "sessionId", "itemInSession", "level", "song", "artist")
     s = songs.select(
-        F.col("title").alias("__title"), F.col("artist_name").alias("__artist_name"),
-        "song_id", "artist_id", "duration",
+        F.col("title").alias("song"), F.col("artist_name").alias("artist"), "song_id", "artist_id", "duration",
     )
-    return e.join(s, (e["song"] == s["__title"]) & (e["artist"] == s["__artist_name"]), "inner").select(*MATCH_COLUMNS)
+    hot = hot_keys(e, ["song", "artist"], rows_per_task)
+    return salted_inner_join(e, s, ["song", "artist"], hot).select(*MATCH_COLUMNS)
 
 
-def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
+def songplay_rows(events: DataFrame, songs: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Distinct eight-column songplay rows, before ids are assigned.
 
     Both sides are reduced before the join: events to distinct tuples of the
@@ -57,10 +57,11 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
     s = (
         songs.where(F.col("title").isNotNull() & F.col("artist_name").isNotNull())
-        .select("title", "artist_name", "song_id", "artist_id")
+        .select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), "song_id", "artist_id")
         .distinct()
     )
-    pairs = e.join(s, (e.song == s.title) & (e.artist == s.artist_name), "inner")
+    hot = hot_keys(e, ["song", "artist"], rows_per_task)
+    pairs = salted_inner_join(e, s, ["song", "artist"], hot)
     return pairs.select(*SONGPLAY_KEY).distinct()
 
 

@@ -157,3 +157,16 @@ def test_resumable_load_survives_a_crash(spark, tmp_path):
     got = load.staged()
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_salted_join_equals_plain_join(staged):
+    events, songs = staged
+    plain_pairs = (
+        events.join(songs, (events["song"] == songs["title"]) & (events["artist"] == songs["artist_name"]))
+        .select("ts", "userId", "sessionId", "itemInSession", "level", "song", "artist", "song_id", "artist_id", "duration")
+    )
+    # Two rows per task salts nearly every key, so the salted path is what runs.
+    salted = star.match_events_to_songs(events, songs, rows_per_task=2)
+    assert salted.exceptAll(plain_pairs).count() == 0 and plain_pairs.exceptAll(salted).count() == 0
+    key = [c for c in star.SONGPLAY_KEY]
+    assert star.songplay_rows(events, songs, rows_per_task=2).exceptAll(star.songplay_rows(events, songs).select(*key)).count() == 0
