@@ -60,7 +60,9 @@ def songplay_rows(events: DataFrame, songs: DataFrame, rows_per_task: int = ROWS
         .select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), "song_id", "artist_id")
         .distinct()
     )
-    hot = hot_keys(e, ["song", "artist"], rows_per_task)
+    # Counting keys on the input needs no deduplication: a key that is hot
+    # among distinct rows is hot among all rows.
+    hot = hot_keys(events.select("song", "artist"), ["song", "artist"], rows_per_task)
     pairs = salted_inner_join(e, s, ["song", "artist"], hot)
     return pairs.select(*SONGPLAY_KEY).distinct()
 
