@@ -332,3 +332,100 @@ ORACLES.update({
     "duplicate_song_titles": DUPLICATE_SONG_TITLES,
     "song_id_conflicts": SONG_ID_CONFLICTS,
 })
+
+CURRENT_USERS = _CLEAN + """
+SELECT user_id, first_name, last_name, gender, level, last_seen FROM (
+  SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level, ts AS last_seen,
+    row_number() OVER (PARTITION BY userId ORDER BY ts DESC, level DESC NULLS LAST, firstName DESC NULLS LAST,
+                       lastName DESC NULLS LAST, gender DESC NULLS LAST) AS rn
+  FROM ce) r WHERE rn = 1"""
+
+LEVEL_RUNS_CTE = """
+lv AS (SELECT DISTINCT userId, ts, level FROM ce WHERE level IS NOT NULL),
+lp AS (SELECT *, lag(level) OVER (PARTITION BY userId ORDER BY ts, level) AS prev_level FROM lv),
+runs AS (SELECT userId AS user_id, level, ts AS valid_from, prev_level FROM lp
+         WHERE prev_level IS NULL OR prev_level <> level)"""
+
+USER_LEVEL_HISTORY = _with(STAGED_EVENTS_CTE, CLEAN_EVENTS_CTE, LEVEL_RUNS_CTE) + """
+SELECT user_id, level, valid_from,
+  lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from, level) AS valid_to,
+  lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from, level) IS NULL AS is_current
+FROM runs"""
+
+LEVEL_CHANGES_BY_MONTH = _with(STAGED_EVENTS_CTE, CLEAN_EVENTS_CTE, LEVEL_RUNS_CTE) + """
+SELECT CAST(year(valid_from) AS INTEGER) AS year, CAST(month(valid_from) AS INTEGER) AS month,
+  count(*) FILTER (WHERE prev_level = 'free' AND level = 'paid') AS upgrades,
+  count(*) FILTER (WHERE prev_level = 'paid' AND level = 'free') AS downgrades
+FROM runs WHERE prev_level IS NOT NULL GROUP BY 1, 2"""
+
+RETENTION_BY_REGISTRATION_COHORT = _CLEAN + """,
+c AS (SELECT userId, CAST(date_trunc('month', epoch_ms(CAST(min(registration) AS BIGINT))) AS DATE) AS cohort_month
+      FROM ce WHERE registration IS NOT NULL GROUP BY userId),
+a AS (SELECT DISTINCT userId, CAST(date_trunc('month', ts) AS DATE) AS m FROM ce)
+SELECT cohort_month, CAST(datediff('month', cohort_month, m) AS INTEGER) AS months_after, count(*) AS active_users
+FROM a JOIN c USING (userId) WHERE m >= cohort_month GROUP BY 1, 2"""
+
+CHURNED_USERS = _CLEAN + """,
+c AS (SELECT userId, ts, level FROM ce WHERE page = 'Cancellation Confirmation'),
+f AS (SELECT userId, min(ts) AS cancelled_at FROM c GROUP BY userId),
+l AS (SELECT f.userId, f.cancelled_at, max(c.level) AS level FROM f JOIN c ON c.userId = f.userId AND c.ts = f.cancelled_at
+      GROUP BY 1, 2)
+SELECT l.userId AS user_id, l.cancelled_at, l.level,
+  (SELECT count(*) FROM ce p WHERE p.userId = l.userId AND p.page = 'NextSong' AND p.ts < l.cancelled_at) AS plays_before
+FROM l"""
+
+SONG_COOCCURRENCE_IN_SESSIONS = _FACT + """,
+p AS (SELECT DISTINCT user_id, session_id, song_id FROM sp
+      WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND song_id IS NOT NULL)
+SELECT a.song_id AS song_a, b.song_id AS song_b, count(*) AS sessions
+FROM p a JOIN p b ON a.user_id = b.user_id AND a.session_id = b.session_id AND a.song_id < b.song_id
+GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+ARTIST_SIMILARITY = _FACT + """,
+l AS (SELECT DISTINCT artist_id, user_id FROM sp WHERE user_id IS NOT NULL AND artist_id IS NOT NULL),
+n AS (SELECT artist_id, count(*) AS n FROM l GROUP BY artist_id),
+s AS (SELECT a.artist_id AS a, b.artist_id AS b, count(*) AS shared
+      FROM l a JOIN l b ON a.user_id = b.user_id AND a.artist_id <> b.artist_id GROUP BY 1, 2),
+j AS (SELECT s.a, s.b, CAST(shared AS DOUBLE) / (na.n + nb.n - shared) AS jaccard
+      FROM s JOIN n na ON na.artist_id = s.a JOIN n nb ON nb.artist_id = s.b)
+SELECT a AS artist_id, rank, b AS similar_artist_id, jaccard FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY a ORDER BY jaccard DESC, b) AS INTEGER) AS rank FROM j) r
+WHERE rank <= 5"""
+
+
+def _violation(name: str, kind: tuple) -> str:
+    """DuckDB condition for a parsed log value that breaks its staging rule."""
+    if kind[0] == "text":
+        return f"strlen({name}) > {kind[1]}"
+    if name == "userId":
+        return f"{name} <> '' AND NOT (regexp_full_match({name}, '[0-9]+') AND TRY_CAST({name} AS INTEGER) IS NOT NULL)"
+    if kind[0] == "int":
+        return f"{name} NOT BETWEEN -2147483648 AND 2147483647"
+    if kind[0] == "decimal":
+        return f"{name} IS NOT NULL AND TRY_CAST(CAST({name} AS VARCHAR) AS DECIMAL({kind[1]},{kind[2]})) IS NULL"
+    return f"{name} NOT BETWEEN -62135596800000 AND 253402300799999"
+
+
+def _width_violations_sql() -> str:
+    from playstar.schemas import EVENT_COLUMNS
+
+    parts = [
+        f"SELECT '{name}' AS column_name, count(*) FILTER (WHERE {_violation(name, kind)}) AS violations, "
+        "count(*) AS rows_checked FROM play_log"
+        for name, kind in EVENT_COLUMNS
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+STAGING_WIDTH_VIOLATIONS = _width_violations_sql()
+
+ORACLES.update({
+    "current_users": CURRENT_USERS,
+    "user_level_history": USER_LEVEL_HISTORY,
+    "level_changes_by_month": LEVEL_CHANGES_BY_MONTH,
+    "retention_by_registration_cohort": RETENTION_BY_REGISTRATION_COHORT,
+    "churned_users": CHURNED_USERS,
+    "song_cooccurrence_in_sessions": SONG_COOCCURRENCE_IN_SESSIONS,
+    "artist_similarity": ARTIST_SIMILARITY,
+    "staging_width_violations": STAGING_WIDTH_VIOLATIONS,
+})
