@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on the buckets; the offset table has at most this many rows.
-DEFAULT_BUCKETS = 4096
+# Upper bound on the buckets: the offset table has at most this many rows
+# (about 1 MB to broadcast), and the numbering can use up to this many tasks.
+DEFAULT_BUCKETS = 1 << 16
 
 
 def _order_columns(columns: list[str]) -> list[Column]:
