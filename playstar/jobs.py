@@ -117,7 +117,9 @@ def load_json_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw log lines: good rows appended to staging_events, bad lines quarantined."""
     wh = new_warehouse(spark, "load-events")
-    staged, quarantine = loaders.load_events(read_table(spark, data_dir, RAW_LOG_LINES), _log_paths(spark, data_dir))
+    staged, quarantine = loaders.load_events(
+        read_table(spark, data_dir, RAW_LOG_LINES), _log_paths(spark, data_dir), reuse=True
+    )
     wh.append("staging_events", staged)
     wh.append("log_quarantine", quarantine)
     return wh.read("staging_events")
@@ -125,7 +127,7 @@ def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = new_warehouse(spark, "load-songs")
-    staged, quarantine = loaders.load_songs(read_table(spark, data_dir, RAW_SONG_FILES))
+    staged, quarantine = loaders.load_songs(read_table(spark, data_dir, RAW_SONG_FILES), reuse=True)
     wh.append("staging_songs", staged)
     wh.append("song_quarantine", quarantine)
     return wh.read("staging_songs")
@@ -473,8 +475,10 @@ def restart_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw files to report: load and quarantine, store staging, rebuild the star, report from stored tables."""
     wh = new_warehouse(spark, "load-build-report")
-    events, bad_lines = loaders.load_events(read_table(spark, data_dir, RAW_LOG_LINES), _log_paths(spark, data_dir))
-    songs, bad_files = loaders.load_songs(read_table(spark, data_dir, RAW_SONG_FILES))
+    events, bad_lines = loaders.load_events(
+        read_table(spark, data_dir, RAW_LOG_LINES), _log_paths(spark, data_dir), reuse=True
+    )
+    songs, bad_files = loaders.load_songs(read_table(spark, data_dir, RAW_SONG_FILES), reuse=True)
     wh.replace("log_quarantine", bad_lines)
     wh.replace("song_quarantine", bad_files)
     wh_plan.load_staging(wh, events, songs, "overwrite")

@@ -43,9 +43,16 @@ def json_path_values(log_lines: DataFrame, paths: list[str]) -> DataFrame:
     return parsed.where(F.col(STATUS).isNull()).select("file_path", "line_no", *EVENT_NAMES)
 
 
-def _annotated_lines(log_lines: DataFrame, paths: list[str]) -> DataFrame:
-    """Parsed lines plus typed values and failure reason; blank lines marked, not dropped."""
+def _annotated_lines(log_lines: DataFrame, paths: list[str], reuse: bool = False) -> DataFrame:
+    """Parsed lines plus typed values and failure reason; blank lines marked, not dropped.
+
+    With `reuse`, the parsed lines are checkpointed to the shared folder so the
+    Python extraction runs once even when both the staged rows and the
+    quarantine are written.
+    """
     parsed = parse_log_lines(log_lines, paths)
+    if reuse:
+        parsed = parsed.checkpoint(eager=True)
     annotated = annotate(parsed, EVENT_COLUMNS)
     reason = (
         F.when(F.col(STATUS).isin("not_json", "not_one_object"), F.col(STATUS))
@@ -55,14 +62,15 @@ def _annotated_lines(log_lines: DataFrame, paths: list[str]) -> DataFrame:
     return annotated.withColumn("reason", reason).withColumn("column_name", column_name)
 
 
-def load_events(log_lines: DataFrame, paths: list[str], keep_file: bool = False) -> tuple[DataFrame, DataFrame]:
+def load_events(log_lines: DataFrame, paths: list[str], keep_file: bool = False, reuse: bool = False) -> tuple[DataFrame, DataFrame]:
     """(staged event rows, quarantined lines) of raw log lines.
 
     Blank lines are skipped silently. The quarantine holds file_path, line_no,
     the raw line, the reason ('not_json', 'not_one_object' or 'bad_value') and,
-    for bad values, the first failing column in staging order.
+    for bad values, the first failing column in staging order. Pass `reuse`
+    when both results will be computed.
     """
-    annotated = _annotated_lines(log_lines, paths)
+    annotated = _annotated_lines(log_lines, paths, reuse)
     good = annotated.where(F.col(STATUS).isNull() & F.col(FAILED_COLUMN).isNull())
     keep = ["file_path"] if keep_file else []
     staged = good.select(*keep, *[F.col("__typed_" + n).alias(n) for n in EVENT_NAMES])
@@ -101,13 +109,17 @@ def song_key_values(song_files: DataFrame) -> DataFrame:
     return parsed.where(F.col(STATUS).isNull()).select("file_path", *SONG_NAMES)
 
 
-def load_songs(song_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_songs(song_files: DataFrame, reuse: bool = False) -> tuple[DataFrame, DataFrame]:
     """(staged song rows, quarantined files) of raw catalogue files.
 
     Reasons: 'empty' (only white space), 'not_json', 'not_one_object',
-    'bad_value' with the first failing column.
+    'bad_value' with the first failing column. Pass `reuse` when both results
+    will be computed: the parsed files are then checkpointed once.
     """
-    annotated = annotate(parse_song_files(song_files), SONG_COLUMNS)
+    parsed = parse_song_files(song_files)
+    if reuse:
+        parsed = parsed.checkpoint(eager=True)
+    annotated = annotate(parsed, SONG_COLUMNS)
     reason = (
         F.when(F.col(STATUS) == "blank", F.lit("empty"))
         .when(F.col(STATUS).isNotNull(), F.col(STATUS))
