@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.config import run_dir
-from playstar.operators import activity, approx, graph, loaders, models, pairs, quality, reports, staging, star
+from playstar.functions import timeparts as tp
+from playstar.operators import activity, approx, graph, keys, loaders, models, pairs, quality, reports, staging, star
 from playstar.plans import incremental
 from playstar.plans import warehouse as wh_plan
 from playstar.streaming import log_stream
@@ -567,3 +568,107 @@ def predict_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     cancellations = models.cancellations_of(read_table(spark, data_dir, PARSED_LOG))
     return models.churn_scores(staged_events(spark, data_dir), cancellations)
+
+
+# ---------------------------------------------------------------- single operators over the log
+
+
+def epoch_millis_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parsed log timestamp in epoch milliseconds next to its UTC wall-clock value."""
+    log = read_table(spark, data_dir, PARSED_LOG)
+    return log.select(F.col("ts").alias("ts_ms"), tp.epoch_ms_to_timestamp(F.col("ts")).alias("start_time"))
+
+
+def _distinct_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staged_events(spark, data_dir).select(F.col("ts").alias("start_time")).distinct()
+
+
+def extract_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _distinct_times(spark, data_dir).select("start_time", tp.hour(F.col("start_time")).alias("hour"))
+
+
+def extract_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _distinct_times(spark, data_dir).select("start_time", tp.day(F.col("start_time")).alias("day"))
+
+
+def extract_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _distinct_times(spark, data_dir).select("start_time", tp.iso_week(F.col("start_time")).alias("week"))
+
+
+def extract_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _distinct_times(spark, data_dir).select("start_time", tp.month(F.col("start_time")).alias("month"))
+
+
+def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _distinct_times(spark, data_dir).select("start_time", tp.year(F.col("start_time")).alias("year"))
+
+
+def extract_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _distinct_times(spark, data_dir).select("start_time", tp.weekday(F.col("start_time")).alias("weekday"))
+
+
+def coerce_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parsed log row converted to staging types, with the first column that does not fit (NULL if all fit).
+
+    Numbers and timestamps that do not fit their type are NULL; text is kept as
+    delivered, and a text wider than its column shows only in failed_column.
+    """
+    from playstar.schemas import EVENT_COLUMNS
+
+    annotated = staging.annotate(read_table(spark, data_dir, PARSED_LOG), EVENT_COLUMNS)
+    return annotated.select(*[F.col("__typed_" + n).alias(n) for n, _ in EVENT_COLUMNS], staging.FAILED_COLUMN)
+
+
+def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged events that carry a listener id."""
+    return staged_events(spark, data_dir).where(F.col("userId").isNotNull())
+
+
+def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged events with exact repeats removed (all columns, NULLs equal)."""
+    return staged_events(spark, data_dir).distinct()
+
+
+def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged songs projected to the artists layout, one row per record, repeats kept."""
+    return staged_songs(spark, data_dir).select(
+        "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
+        F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"),
+    )
+
+
+def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users dimension with a dense, deterministic id per row, from 0."""
+    users = star.dim_users(staged_events(spark, data_dir))
+    return keys.with_dense_id(users, "user_key", users.columns).select("user_key", *users.columns)
+
+
+def order_by_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every location with its plays and a dense position: plays descending, then location, NULL last."""
+    counts = reports.plays_by_location(_fact(spark, data_dir))
+    order = [F.col("plays").desc(), F.col("location").asc_nulls_last()]
+    return keys.with_position(counts, "position", order).select("position", "location", "plays")
+
+
+def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged events appended by column position into a freshly created staging_events table, read back."""
+    wh = new_warehouse(spark, "insert-select")
+    wh.create("staging_events")
+    wh.append("staging_events", staged_events(spark, data_dir))
+    return wh.read("staging_events")
+
+
+def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored staging_songs table, read through the catalog after it was written."""
+    wh = new_warehouse(spark, "scan-table")
+    wh.replace("staging_songs", staged_songs(spark, data_dir))
+    return wh.read("staging_songs")
+
+
+def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered raw log lines, then the raw catalogue files, into stored staging tables."""
+    wh = new_warehouse(spark, "load-staging")
+    events, _ = loaders.load_events(read_table(spark, data_dir, RAW_LOG_LINES), _log_paths(spark, data_dir))
+    songs, _ = loaders.load_songs(read_table(spark, data_dir, RAW_SONG_FILES))
+    wh_plan.load_staging(wh, events, songs, "append")
+    return _counts_frame(spark, {t: wh.row_count(t) for t in ("staging_events", "staging_songs")})

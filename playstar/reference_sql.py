@@ -429,3 +429,65 @@ ORACLES.update({
     "artist_similarity": ARTIST_SIMILARITY,
     "staging_width_violations": STAGING_WIDTH_VIOLATIONS,
 })
+
+EPOCH_MILLIS_TO_TIMESTAMP = """
+SELECT ts AS ts_ms, CASE WHEN ts BETWEEN -62135596800000 AND 253402300799999 THEN CAST(epoch_ms(ts) AS TIMESTAMP) END
+  AS start_time
+FROM play_log"""
+
+_TIMES = _EVENTS + ", t AS (SELECT DISTINCT ts AS start_time FROM se)"
+EXTRACT_HOUR = _TIMES + " SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour FROM t"
+EXTRACT_DAY = _TIMES + " SELECT start_time, CAST(day(start_time) AS INTEGER) AS day FROM t"
+EXTRACT_WEEK = _TIMES + " SELECT start_time, CAST(weekofyear(start_time) AS INTEGER) AS week FROM t"
+EXTRACT_MONTH = _TIMES + " SELECT start_time, CAST(month(start_time) AS INTEGER) AS month FROM t"
+EXTRACT_YEAR = _TIMES + " SELECT start_time, CAST(year(start_time) AS INTEGER) AS year FROM t"
+EXTRACT_WEEKDAY = _TIMES + " SELECT start_time, CAST(dayofweek(start_time) AS INTEGER) AS weekday FROM t"
+
+
+def _typed(name: str, kind: tuple) -> str:
+    """DuckDB value of a parsed log column in its staging type; NULL where a number does not fit."""
+    if kind[0] == "text":
+        return name
+    if name == "userId":
+        return f"CASE WHEN regexp_full_match({name}, '[0-9]+') THEN TRY_CAST({name} AS INTEGER) END"
+    if kind[0] == "int":
+        return f"TRY_CAST({name} AS INTEGER)"
+    if kind[0] == "decimal":
+        return f"TRY_CAST(CAST({name} AS VARCHAR) AS DECIMAL({kind[1]},{kind[2]}))"
+    return f"CASE WHEN {name} BETWEEN -62135596800000 AND 253402300799999 THEN CAST(epoch_ms({name}) AS TIMESTAMP) END"
+
+
+def _coerce_sql() -> str:
+    from playstar.schemas import EVENT_COLUMNS
+
+    values = ", ".join(f"{_typed(n, k)} AS {n}" for n, k in EVENT_COLUMNS)
+    first = " ".join(f"WHEN {_violation(n, k)} THEN '{n}'" for n, k in EVENT_COLUMNS)
+    return f"SELECT {values}, CASE {first} END AS failed_column FROM play_log"
+
+
+COERCE_TO_SCHEMA = _coerce_sql()
+FILTER_NOT_NULL = _EVENTS + " SELECT * FROM se WHERE userId IS NOT NULL"
+DISTINCT_ROWS = _EVENTS + " SELECT DISTINCT * FROM se"
+PROJECT_RENAME = _SONGS + """
+SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+  artist_longitude AS longitude FROM ss"""
+ORDER_BY_PLAYS = _FACT + """
+SELECT row_number() OVER (ORDER BY plays DESC, location ASC NULLS LAST) AS position, location, plays
+FROM (SELECT location, count(*) AS plays FROM sp GROUP BY location) c"""
+
+ORACLES.update({
+    "epoch_millis_to_timestamp": EPOCH_MILLIS_TO_TIMESTAMP,
+    "extract_hour": EXTRACT_HOUR,
+    "extract_day": EXTRACT_DAY,
+    "extract_week": EXTRACT_WEEK,
+    "extract_month": EXTRACT_MONTH,
+    "extract_year": EXTRACT_YEAR,
+    "extract_weekday": EXTRACT_WEEKDAY,
+    "coerce_to_schema": COERCE_TO_SCHEMA,
+    "filter_not_null": FILTER_NOT_NULL,
+    "distinct_rows": DISTINCT_ROWS,
+    "project_rename": PROJECT_RENAME,
+    "order_by_plays": ORDER_BY_PLAYS,
+    "insert_select": STAGED_EVENTS,
+    "scan_table": STAGED_SONGS,
+})
