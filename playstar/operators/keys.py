@@ -80,3 +80,24 @@ def with_position(df: DataFrame, position: str, order: list[Column]) -> DataFram
         position, (F.col("__offset") + F.col("__idx") + 1).cast("bigint")
     )
     return out.drop(pid, mid, "__idx", "__offset")
+
+
+# Sub-groups a group is split into before its top rows are picked.
+TOP_K_SPLITS = 64
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, rank_col: str,
+                    split_by: str, splits: int = TOP_K_SPLITS) -> DataFrame:
+    """The first k rows of each group in `order`, ranked 1..k, without sorting a whole group in one task.
+
+    Each group is first cut into `splits` sub-groups by a hash of `split_by`
+    and only each sub-group's first k rows are kept; the group's first k rows
+    are among those, so the final window per group sorts at most splits * k
+    rows. `order` must be a total order within a group.
+    """
+    part = "__split"
+    spread = df.withColumn(part, F.pmod(F.xxhash64(F.col(split_by)), F.lit(splits)))
+    local = Window.partitionBy(*group, part).orderBy(*order)
+    kept = spread.withColumn("__local", F.row_number().over(local)).where(F.col("__local") <= k)
+    final = Window.partitionBy(*group).orderBy(*order)
+    return kept.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k).drop(part, "__local")

@@ -10,9 +10,11 @@ its n²/2 pairs over (n / block_size)² / 2 tasks' worth of keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playstar.operators.keys import top_k_per_group
+
 BLOCK_SIZE = 256
 
 
@@ -67,7 +69,6 @@ def artist_similarity(songplays: DataFrame, k: int = 5) -> DataFrame:
     both = scored.select(F.col("item_a").alias("artist_id"), F.col("item_b").alias("similar_artist_id"), "jaccard").unionByName(
         scored.select(F.col("item_b").alias("artist_id"), F.col("item_a").alias("similar_artist_id"), "jaccard")
     )
-    w = Window.partitionBy("artist_id").orderBy(F.col("jaccard").desc(), F.col("similar_artist_id").asc())
-    return both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        "artist_id", "rank", "similar_artist_id", "jaccard"
-    )
+    order = [F.col("jaccard").desc(), F.col("similar_artist_id").asc()]
+    top = top_k_per_group(both, ["artist_id"], order, k, "rank", "similar_artist_id")
+    return top.select("artist_id", "rank", "similar_artist_id", "jaccard")

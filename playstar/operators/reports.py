@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playstar.functions import timeparts as tp
-from playstar.operators.keys import with_position
+from playstar.operators.keys import top_k_per_group, with_position
 
 
 def _plays() -> Column:
@@ -125,18 +125,19 @@ def plays_by_location_and_level(songplays: DataFrame) -> DataFrame:
 
 
 def user_top_songs(songplays: DataFrame, k: int = 5) -> DataFrame:
-    """Each listener's k most played song ids; ties go to the smaller song id."""
+    """Each listener's k most played song ids; ties go to the smaller song id.
+
+    A listener with very many songs is ranked in slices (see
+    ``keys.top_k_per_group``), never sorted whole in one task.
+    """
     counts = (
         songplays.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
         .groupBy("user_id", "song_id")
         .agg(_plays())
     )
-    w = Window.partitionBy("user_id").orderBy(F.col("plays").desc(), F.col("song_id").asc())
-    return (
-        counts.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("user_id", "rank", "song_id", "plays")
-    )
+    order = [F.col("plays").desc(), F.col("song_id").asc()]
+    top = top_k_per_group(counts, ["user_id"], order, k, "rank", "song_id")
+    return top.select("user_id", "rank", "song_id", "plays")
 
 
 # Client platform of a user agent: the first substring that occurs decides.

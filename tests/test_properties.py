@@ -170,3 +170,20 @@ def test_salted_join_equals_plain_join(staged):
     assert salted.exceptAll(plain_pairs).count() == 0 and plain_pairs.exceptAll(salted).count() == 0
     key = [c for c in star.SONGPLAY_KEY]
     assert star.songplay_rows(events, songs, rows_per_task=2).exceptAll(star.songplay_rows(events, songs).select(*key)).count() == 0
+
+
+def test_top_k_in_slices_equals_whole_group_window(staged):
+    from pyspark.sql import Window
+
+    from playstar.operators.keys import top_k_per_group
+
+    events, songs = staged
+    counts = star.fact_songplays(events, songs).where("user_id IS NOT NULL AND song_id IS NOT NULL").groupBy(
+        "user_id", "song_id"
+    ).count()
+    order = [F.col("count").desc(), F.col("song_id").asc()]
+    whole = counts.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order))).where("rank <= 5")
+    for splits in (1, 3, 64):
+        sliced = top_k_per_group(counts, ["user_id"], order, 5, "rank", "song_id", splits)
+        assert sliced.exceptAll(whole.select(*sliced.columns)).count() == 0
+        assert whole.count() == sliced.count()
