@@ -616,7 +616,9 @@ def coerce_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     from playstar.schemas import EVENT_COLUMNS
 
     annotated = staging.annotate(read_table(spark, data_dir, PARSED_LOG), EVENT_COLUMNS)
-    return annotated.select(*[F.col("__typed_" + n).alias(n) for n, _ in EVENT_COLUMNS], staging.FAILED_COLUMN)
+    return annotated.select(
+        *[staging.typed_col(n).alias(n) for n, _ in EVENT_COLUMNS], staging.failed_col().alias(staging.FAILED_COLUMN)
+    )
 
 
 def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstar.operators.staging import FAILED_COLUMN, annotate
+from playstar.operators.staging import annotate, failed_col, typed_col
 from playstar.schemas import EVENT_COLUMNS, EVENT_NAMES, SONG_COLUMNS, SONG_NAMES
 from playstar.sources.json_records import extract_records
 
@@ -56,9 +56,9 @@ def _annotated_lines(log_lines: DataFrame, paths: list[str], reuse: bool = False
     annotated = annotate(parsed, EVENT_COLUMNS)
     reason = (
         F.when(F.col(STATUS).isin("not_json", "not_one_object"), F.col(STATUS))
-        .when(F.col(STATUS).isNull() & F.col(FAILED_COLUMN).isNotNull(), F.lit("bad_value"))
+        .when(F.col(STATUS).isNull() & failed_col().isNotNull(), F.lit("bad_value"))
     )
-    column_name = F.when(F.col(STATUS).isNull(), F.col(FAILED_COLUMN))
+    column_name = F.when(F.col(STATUS).isNull(), failed_col())
     return annotated.withColumn("reason", reason).withColumn("column_name", column_name)
 
 
@@ -71,9 +71,9 @@ def load_events(log_lines: DataFrame, paths: list[str], keep_file: bool = False,
     when both results will be computed.
     """
     annotated = _annotated_lines(log_lines, paths, reuse)
-    good = annotated.where(F.col(STATUS).isNull() & F.col(FAILED_COLUMN).isNull())
+    good = annotated.where(F.col(STATUS).isNull() & failed_col().isNull())
     keep = ["file_path"] if keep_file else []
-    staged = good.select(*keep, *[F.col("__typed_" + n).alias(n) for n in EVENT_NAMES])
+    staged = good.select(*keep, *[typed_col(n).alias(n) for n in EVENT_NAMES])
     quarantine = annotated.where(F.col("reason").isNotNull()).select(
         "file_path", "line_no", "line", "reason", "column_name"
     )
@@ -123,11 +123,11 @@ def load_songs(song_files: DataFrame, reuse: bool = False) -> tuple[DataFrame, D
     reason = (
         F.when(F.col(STATUS) == "blank", F.lit("empty"))
         .when(F.col(STATUS).isNotNull(), F.col(STATUS))
-        .when(F.col(FAILED_COLUMN).isNotNull(), F.lit("bad_value"))
+        .when(failed_col().isNotNull(), F.lit("bad_value"))
     )
     annotated = annotated.withColumn("reason", reason).withColumn(
-        "column_name", F.when(F.col(STATUS).isNull(), F.col(FAILED_COLUMN))
+        "column_name", F.when(F.col(STATUS).isNull(), failed_col())
     )
-    staged = annotated.where(F.col("reason").isNull()).select(*[F.col("__typed_" + n).alias(n) for n in SONG_NAMES])
+    staged = annotated.where(F.col("reason").isNull()).select(*[typed_col(n).alias(n) for n in SONG_NAMES])
     quarantine = annotated.where(F.col("reason").isNotNull()).select("file_path", "content", "reason", "column_name")
     return staged, quarantine

@@ -32,24 +32,40 @@ def column_checks(df: DataFrame, columns: list[tuple[str, tuple]]) -> list[tuple
     return out
 
 
-def annotate(df: DataFrame, columns: list[tuple[str, tuple]], typed_prefix: str = "__typed_") -> DataFrame:
-    """Input rows plus their typed values and the first failing column name."""
+PACKED = "__staged"
+
+
+def typed_col(name: str) -> Column:
+    """The typed value of `name` in an annotated frame."""
+    return F.col(f"{PACKED}.{name}")
+
+
+def failed_col() -> Column:
+    """The first failing column name of an annotated frame (NULL when every value fits)."""
+    return F.col(f"{PACKED}.{FAILED_COLUMN}")
+
+
+def annotate(df: DataFrame, columns: list[tuple[str, tuple]]) -> DataFrame:
+    """Input rows plus one struct column holding their typed values and the first failing column name.
+
+    Packing the conversions into a single struct keeps the optimizer from
+    tracking eighteen aliased expressions through every later filter and
+    aggregate, which otherwise makes planning slow on wide staging plans.
+    """
     checks = column_checks(df, columns)
-    return df.select(
-        "*",
-        *[value.alias(typed_prefix + name) for name, value, _ in checks],
+    packed = F.struct(
+        *[value.alias(name) for name, value, _ in checks],
         first_failing([(name, bad) for name, _, bad in checks]).alias(FAILED_COLUMN),
     )
+    return df.select("*", packed.alias(PACKED))
 
 
 def split_annotated(
-    annotated: DataFrame, columns: list[tuple[str, tuple]], original: list[str], keep: list[str] = (), typed_prefix: str = "__typed_"
+    annotated: DataFrame, columns: list[tuple[str, tuple]], original: list[str], keep: list[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """(staged rows, rejected rows) of an annotated frame."""
-    staged = annotated.where(F.col(FAILED_COLUMN).isNull()).select(
-        *keep, *[F.col(typed_prefix + n).alias(n) for n, _ in columns]
-    )
-    rejected = annotated.where(F.col(FAILED_COLUMN).isNotNull()).select(*original, FAILED_COLUMN)
+    staged = annotated.where(failed_col().isNull()).select(*keep, *[typed_col(n).alias(n) for n, _ in columns])
+    rejected = annotated.where(failed_col().isNotNull()).select(*original, failed_col().alias(FAILED_COLUMN))
     return staged, rejected
 
 
