@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstar.llm import decontaminate, lines, mixing, quality, rules, similar, toxicity
+from playstar.llm import decontaminate, lines, mixing, quality, repeats, rules, similar, toxicity
 from playstar.llm.texts import hashed_fold
 from playstar.sources.tables import read_table
 
@@ -37,6 +37,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar.similar_documents(read_table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    return repeats.cut_repeats(read_table(spark, data_dir, "documents"))
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier one has."""
     return lines.dedup_lines(read_table(spark, data_dir, "documents"))

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,11 +119,12 @@ def postings(docs: DataFrame, prefixes: Prefixes, width: int) -> DataFrame:
 
 
 def paired(sorted_postings: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs (a, b) from postings sorted by member and set, with members of larger groups as rows (member, a, size).
+    """Candidate pairs (a, b) from postings sorted by member, with members of larger groups as rows (member, a, size).
 
     In a group of up to SMALL_GROUP sets each meets each. In a larger group,
-    sets meet the group's first one for an eighth of the members only: enough to
-    join a large family of near copies; what it misses is found from the rows.
+    sets meet the group's first one and the next one, for half of the
+    members only. The order within a group is another for each member, so a large
+    family of near copies grows together; what is missed is found from the rows.
     Only the last few rows are carried from batch to batch.
     """
 
@@ -154,9 +155,11 @@ def paired(sorted_postings: DataFrame, percent: int) -> DataFrame:
         if head is not None:
             old = member == head[0]
             large, center, center_size = large | old, np.where(old, head[1], center), np.where(old, head[2], center_size)
-        pairs = [(center, name, center_size, size, large & (mixed(member.view(np.uint64), 3) % np.uint64(8) == 0))]
+        some = large & (mixed(member.view(np.uint64), 3) % np.uint64(2) == 0)
+        pairs = [(center, name, center_size, size, some)]
         for step in range(1, SMALL_GROUP):
-            pairs.append((name[:-step], name[step:], size[:-step], size[step:], (member[:-step] == member[step:]) & ~large[step:]))
+            near = some[step:] | ~large[step:] if step == 1 else ~large[step:]
+            pairs.append((name[:-step], name[step:], size[:-step], size[step:], (member[:-step] == member[step:]) & near))
         a, b = (np.concatenate([p[i][p[4] & (100 * np.minimum(p[2], p[3]) >= percent * np.maximum(p[2], p[3])) & (p[0] != p[1])] for p in pairs]) for i in (0, 1))
         a, b = np.minimum(a, b), np.maximum(a, b)
         both = np.unique(np.stack([a, b], 1), axis=0)
@@ -199,6 +202,31 @@ def verified(pairs: DataFrame, sets: DataFrame, prefixes: Prefixes, percent: int
     return arrow_batches(pairs.select("a", "b").join(left, "a").join(right, "b"), work, T.StructType.fromDDL("a long, b long"))
 
 
+def divided(rows: DataFrame) -> DataFrame:
+    """The members whose sets lie in more than one part."""
+    return rows.groupBy("member").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("member")
+
+
+def rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """(member, set, size, part, turn): the prefix of each of sets(set, members, size, part) when members rank by their exact number of sets.
+
+    Near copies of one text differ in members that hardly any other set has. A
+    set with more of these than a link allows has no prefix member in common
+    with any other and drops out here.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            own = [np.frombuffer(m, np.int64) for m in batch.column("members").to_pylist()]
+            counts = [len(m) for m in own]
+            yield {"member": np.concatenate([np.zeros(0, np.int64), *own])} | {c: np.repeat(batch.column(c).to_numpy(), counts) for c in ("set", "size", "part")}
+
+    rows = arrow_batches(sets.select("set", "size", "part", "members"), work, T.StructType.fromDDL("member long, set long, size long, part long"))
+    counted = rows.join(rows.groupBy("member").agg(F.count("*").alias("n")), "member")
+    order = F.row_number().over(Window.partitionBy("set").orderBy("n", F.xxhash64("member")))
+    return counted.withColumn("turn", order).where(F.expr(f"turn <= size - ceil({percent} * size / 100) + 1 and n > 1")).select("member", "set", "size", "part", "turn")
+
+
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of docs(doc_id, text).
 
@@ -212,7 +240,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     found = stored(summaries(docs, width), "shingle-sets")
     each = found.where("part is null").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("signature")).alias("set"))
     prefixes = Prefixes(rarity_classes(found.where("part is not null").select("part", "counts")), percent)
-    candidates = stored(paired(postings(docs, prefixes, width).repartition("member").sortWithinPartitions("member", "set"), percent), "set-candidates")
+    candidates = stored(paired(postings(docs, prefixes, width).repartition("member").sortWithinPartitions("member", F.xxhash64("member", "set")), percent), "set-candidates")
     pairs = candidates.where("b is not null").select("a", "b").distinct()
     crowded = candidates.where("b is null").select("member", F.col("a").alias("set"), "size")
     # The text of one document for each set that is in a pair or a large group.
@@ -224,12 +252,17 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     parts = connected(links)
     # Sets of a large group that are still apart are compared with each other; members of one part need not be.
     placed = crowded.join(parts, F.col("set") == F.col("node"), "left").select("member", "set", "size", F.coalesce("part", "set").alias("part"))
-    split = placed.groupBy("member").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("member")
-    apart = stored(placed.join(split, "member", "left_semi"), "groups-apart")
+    apart = stored(placed.join(divided(placed), "member", "left_semi").select("set", "size", "part").distinct(), "sets-apart")
     if not apart.isEmpty():
-        x, y = apart.toDF("member", "a", "size_a", "part_a"), apart.toDF("member", "b", "size_b", "part_b")
-        near = F.expr(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
-        rest = x.join(y, "member").where((F.col("part_a") != F.col("part_b")) & (F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+        ranked = stored(rarest(sets.join(apart, "set"), percent), "rarest-members")
+        # A pair's first common member stands early in both sets, the earlier the larger the smaller one is.
+        least = ranked.groupBy("member").agg(F.min("size").alias("least"))
+        early = ranked.join(least, "member").where(f"turn + ceil({percent} * (size + greatest(least, ceil({percent} * size / 100))) / {100 + percent}) <= size + 1").drop("least")
+        rows = early.join(divided(early), "member", "left_semi")
+        x, y = (rows.select("member", F.col("set").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in ("size", "part", "turn")]) for k in "ab")
+        shared = f"ceil({percent} * (size_a + size_b) / {100 + percent})"
+        near = F.expr(f"part_a != part_b and a < b and turn_a + {shared} <= size_a + 1 and turn_b + {shared} <= size_b + 1")
+        rest = x.join(y, "member").where(near).select("a", "b").distinct()
         more = stored(verified(rest.join(pairs, ["a", "b"], "left_anti"), sets, prefixes, percent), "set-links")
         if not more.isEmpty():
             parts = connected(links.unionAll(more))

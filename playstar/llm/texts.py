@@ -57,12 +57,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
 
 def map_texts(docs: DataFrame, keep: list[str], compute: Callable[[list], dict], schema: str) -> DataFrame:
     """Columns computed from each text beside the kept columns, one row per input row."""
-    rows = docs.select(*keep, F.col("text").cast("string").alias("text"))
+    rows = docs.select(*keep, F.col("text").cast("string").alias("_text"))
     added = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     full = T.StructType([rows.schema[c] for c in keep] + added.fields)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for part, texts in text_slices(batches):
+        for part, texts in text_slices(batches, "_text"):
             yield {c: part.column(c) for c in keep} | compute(texts)
 
     return arrow_batches(rows, work, full)

@@ -110,8 +110,8 @@ def train(bags: list[tuple[int, list[list[str]]]], vocabulary: int = 3000, least
     return NoisyOr({w: float(theta[i]) for w, i in chosen.items() if abs(theta[i]) > 1e-3}, float(theta[-1]))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, above: float = 0.5) -> DataFrame:
-    """(doc_id, score, offending) for each row of docs(doc_id, text), learnt from labels(doc_id, label).
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, above: float = 0.5, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The kept columns, score and offending for each row of docs(doc_id, text), learnt from labels(doc_id, label).
 
     The model is fitted on at most `sample` labelled documents, chosen by a hash
     of doc_id; every document is scored whole. offending lists the sentences
@@ -132,4 +132,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, above
         judged = [model.judge(t.decode() if t else "", above, words) for t in texts]
         return {"score": [s for s, _ in judged], "offending": [f for _, f in judged]}
 
-    return map_texts(docs, ["doc_id"], judge, "score double, offending array<struct<start:int,end:int,score:double>>")
+    return map_texts(docs, list(keep), judge, "score double, offending array<struct<start:int,end:int,score:double>>")
