@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playstar.llm.texts import RollingHash, arrow_batches, stored, text_slices
+from playstar.llm.texts import RollingHash, arrow_batches, mixed, stored, text_slices
 
 ANCHOR = 64
+#: Strings of a segment that are filed together, counted from the anchor.
+BLOCK = 16
 #: Low bits of a sort key that hold a place in its text; texts up to 64 MB.
 PLACE = np.uint64((1 << 26) - 1)
 
@@ -37,17 +39,36 @@ def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments_of(hashes: RollingHash, text: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """Anchor hash, content hash, start and end of each segment of a text."""
+    """Anchor hash, content hash, start, end and place of the anchor in the segment, for each segment of a text."""
     n = len(text)
     if n < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     prefix = hashes.prefix(np.frombuffer(text, np.uint8))
     at = np.arange(n - ANCHOR + 1)
     grams = hashes.spans(prefix, at, at + ANCHOR)
     anchor = sliding_minimum((grams & ~PLACE) | at.astype(np.uint64), length - ANCHOR + 1) & PLACE
     first = np.flatnonzero(np.append(True, np.diff(anchor) != 0))
     end = np.append(first[1:], len(anchor)) - 1 + length
-    return grams[anchor[first].astype(np.int64)].view(np.int64), hashes.spans(prefix, first, end).view(np.int64), first, end
+    anchor = anchor[first].astype(np.int64)
+    return grams[anchor].view(np.int64), hashes.spans(prefix, first, end).view(np.int64), first, end, anchor - first
+
+
+def blocks_of(hashes: RollingHash, text: bytes, pieces: list[dict], length: int) -> list[tuple]:
+    """Common part, content, start, end and tags of each block of open segments; a tag is a short hash of a string."""
+    prefix, out = hashes.prefix(np.frombuffer(text, np.uint8)), []
+    start, end, lead = (np.array([p[c] for p in pieces], np.int64) for c in ("start", "end", "lead"))
+    anchor, last = start + lead, end - length
+    low = (start - anchor) // BLOCK
+    counts = (last - anchor) // BLOCK - low + 1
+    piece = np.repeat(np.arange(len(pieces)), counts)
+    base = anchor[piece] + BLOCK * (low[piece] + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts))
+    first, final = np.maximum(base, start[piece]), np.minimum(base + BLOCK - 1, last[piece])
+    common = hashes.spans(prefix, base + BLOCK - 1, base + length).view(np.int64)
+    content = hashes.spans(prefix, first, final + length).view(np.int64)
+    for c, whole, a, b in zip(common.tolist(), content.tolist(), first.tolist(), final.tolist(), strict=True):
+        at = np.arange(a, b + 1)
+        out.append((c, whole, a, b + length, (hashes.spans(prefix, at, at + length) >> np.uint64(32)).astype(np.uint32).tobytes()))
+    return out
 
 
 def neighbours(rows: DataFrame, keys: list[str], schema: str, judge) -> DataFrame:
@@ -75,7 +96,7 @@ def neighbours(rows: DataFrame, keys: list[str], schema: str, judge) -> DataFram
 
 
 def judge_segments(x: dict) -> dict:
-    """Settled: an equal segment stands beside it. Open: the anchor is shared by another segment, and this is the last of its equals."""
+    """Settled: an equal segment or block stands beside it. Open: the anchor is shared by another one, and this is the last of its equals."""
     same_anchor, same_content = (x["anchor"][1:] == x["anchor"][:-1]), (x["anchor"][1:] == x["anchor"][:-1]) & (x["content"][1:] == x["content"][:-1])
     settled = same_content[:-1] | same_content[1:]
     last = ~same_content[1:]
@@ -84,7 +105,7 @@ def judge_segments(x: dict) -> dict:
     run, group = (np.maximum.accumulate(np.where(np.append(False, same), 0, at))[1:-1] for same in (same_content, same_anchor))
     is_open = last & (same_anchor[1:] | (run != group) | ((run == 0) & same_anchor[:-1]))
     kept = settled | is_open
-    return {c: x[c][1:-1][kept] for c in ("row", "start", "end")} | {"settled": settled[kept], "open": is_open[kept]}
+    return {c: x[c][1:-1][kept] for c in x if c != "content"} | {"settled": settled[kept], "open": is_open[kept]}
 
 
 def judge_strings(x: dict) -> dict:
@@ -111,33 +132,43 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     def segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         hashes, seen = RollingHash(), set()
         for part, found in text_slices(batches):
-            out = [[np.zeros(0, np.int64)] for _ in range(5)]
+            out = [[np.zeros(0, np.int64)] for _ in range(6)]
             for row, text in zip(part.column("row").to_pylist(), found, strict=True):
                 if text and row not in seen:
                     pieces = segments_of(hashes, text, length)
                     for column, values in zip(out, (np.full(len(pieces[0]), row), *pieces), strict=True):
                         column.append(values)
                     seen.add(row)
-            yield dict(zip(("row", "anchor", "content", "start", "end"), map(np.concatenate, out), strict=True))
+            yield dict(zip(("row", "anchor", "content", "start", "end", "lead"), map(np.concatenate, out), strict=True))
 
-    segments = arrow_batches(texts, segment_rows, T.StructType.fromDDL("row long, anchor long, content long, start long, end long"))
-    judged = stored(neighbours(segments, ["anchor", "content"], "row long, start long, end long, settled boolean, open boolean", judge_segments), "segments")
-    wanted = judged.where("open").groupBy(F.col("row").alias("of")).agg(F.collect_list(F.struct("start", "end")).alias("pieces"))
+    segments = arrow_batches(texts, segment_rows, T.StructType.fromDDL("row long, anchor long, content long, start long, end long, lead long"))
+    judged = stored(neighbours(segments, ["anchor", "content"], "row long, start long, end long, lead long, settled boolean, open boolean", judge_segments), "segments")
+    wanted = judged.where("open").groupBy(F.col("row").alias("of")).agg(F.collect_list(F.struct("start", "end", "lead")).alias("pieces"))
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    block_names = ("anchor", "content", "start", "end", "tags")
+
+    def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         hashes = RollingHash()
         for part, found in text_slices(batches):
-            out = [[np.zeros(0, np.int64)] for _ in range(3)]
             for row, text, pieces in zip(part.column("row").to_pylist(), found, part.column("pieces").to_pylist(), strict=True):
-                prefix = hashes.prefix(np.frombuffer(text, np.uint8))
-                at = np.unique(np.concatenate([np.arange(p["start"], p["end"] - length + 1) for p in pieces]))
-                for column, values in zip(out, (hashes.spans(prefix, at, at + length).view(np.int64), np.full(len(at), row), at), strict=True):
-                    column.append(values)
-            yield dict(zip(("string", "row", "start"), map(np.concatenate, out), strict=True))
-
-    opened = arrow_batches(texts.join(wanted, F.col("row") == F.col("of")).select("row", "text", "pieces"), strings, T.StructType.fromDDL("string long, row long, start long"))
-    shared = neighbours(opened.dropDuplicates(["row", "start"]), ["string"], "row long, start long", judge_strings)
-    runs = judged.where("settled").select("row", "start", "end").unionByName(shared.withColumn("end", F.col("start") + length))
+                blocks = blocks_of(hashes, text, pieces, length)
+                yield {"row": [row] * len(blocks)} | dict(zip(block_names, map(list, zip(*blocks, strict=True)), strict=True))
+
+    opened = texts.join(wanted, F.col("row") == F.col("of")).dropDuplicates(["row"]).select("row", "text", "pieces")
+    blocks = arrow_batches(opened, block_rows, T.StructType.fromDDL("row long, anchor long, content long, start long, end long, tags binary"))
+    closer = stored(neighbours(blocks, ["anchor", "content"], "row long, anchor long, start long, end long, tags binary, settled boolean, open boolean", judge_segments), "blocks")
+
+    def string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            tags = [np.frombuffer(t, np.uint32) for t in batch.column("tags").to_pylist()]
+            counts = [len(t) for t in tags]
+            row, anchor, start = (np.repeat(batch.column(c).to_numpy(), counts) for c in ("row", "anchor", "start"))
+            place = np.concatenate([np.zeros(0, np.int64), *map(np.arange, counts)])
+            yield {"string": mixed(anchor.view(np.uint64) + np.concatenate([np.zeros(0, np.uint32), *tags])).view(np.int64), "row": row, "start": start + place}
+
+    strings = arrow_batches(closer.where("open").select("row", "anchor", "start", "tags"), string_rows, T.StructType.fromDDL("string long, row long, start long"))
+    shared = neighbours(strings, ["string"], "row long, start long", judge_strings)
+    runs = judged.where("settled").select("row", "start", "end").unionByName(closer.where("settled").select("row", "start", "end")).unionByName(shared.withColumn("end", F.col("start") + length))
     spans = runs.groupBy(F.col("row").alias("of")).agg(F.collect_list(F.struct("start", "end")).alias("runs"))
     rows = named.join(copies.where("copies > 1").select(F.col("row").alias("copied")), F.col("row") == F.col("copied"), "left").join(spans, F.col("row") == F.col("of"), "left")
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<struct<start:long,end:long>>").fields])
