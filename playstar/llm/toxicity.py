@@ -79,17 +79,19 @@ def train(bags: list[tuple[int, list[list[str]]]], vocabulary: int = 3000, least
     if not 0 < labels.sum() < len(labels):
         return NoisyOr({}, 20.0 if len(labels) and labels.all() else -20.0)
     counts: tuple[Counter, Counter] = (Counter(), Counter())
-    for y, bag in bags:
-        counts[y].update(set().union(*map(features, set().union(*bag))))
     share, least = labels.mean(), max(2, min(least, len(bags) // 200))
+    spread_over = Counter(w for _, bag in bags for w in set().union(*bag))
+    rare = {w for w, n in spread_over.items() if n < least}  # only their stems can be common enough
+    for y, bag in bags:
+        counts[y].update({f for w in set().union(*bag) for f in features(w) if f[0] != "=" or w not in rare})
     both = {f: counts[0][f] + n for f, n in counts[1].items()}
     spread = {f: (counts[1][f] - n * share) / np.sqrt(n * share * (1 - share)) for f, n in both.items() if n >= least}
     chosen = {f: i for i, f in enumerate(sorted((f for f in spread if spread[f] > 2), key=lambda f: (-spread[f], f))[:vocabulary])}
-    indexes = {w: [chosen[f] for f in features(w) if f in chosen] for w in set().union(*(w for _, bag in bags for w in bag))}
+    indexes = {w: found for w in spread_over if (found := [chosen[f] for f in features(w) if f in chosen])}
     doc, sentence, word, plain = [], [], [], np.zeros(len(bags))
     for d, (_, bag) in enumerate(bags):
         for words in bag:
-            if known := [i for w in words for i in indexes[w]]:
+            if known := [i for w in words for i in indexes.get(w, ())]:
                 sentence += [len(doc)] * len(known)
                 word += known
                 doc.append(d)
@@ -110,7 +112,7 @@ def train(bags: list[tuple[int, list[list[str]]]], vocabulary: int = 3000, least
     return NoisyOr({w: float(theta[i]) for w, i in chosen.items() if abs(theta[i]) > 1e-3}, float(theta[-1]))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, above: float = 0.5, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 5000, above: float = 0.5, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The kept columns, score and offending for each row of docs(doc_id, text), learnt from labels(doc_id, label).
 
     The model is fitted on at most `sample` labelled documents, chosen by a hash
@@ -124,7 +126,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, above
     chosen = known.orderBy(F.xxhash64("of"), "of").limit(sample)  # bounded, so it can be sent to all tasks
     rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("of"))
     bags = map_texts(rows, ["label"], lambda texts: {"bag": [[w for _, _, w in sentences(t.decode())] if t else [] for t in texts]}, "bag array<array<string>>")
-    model = train([(r["label"], r["bag"]) for r in bags.toLocalIterator()])
+    same: dict[str, str] = {}  # one copy of each word, so the sample stays small on the driver
+    model = train([(r["label"], [[same.setdefault(w, w) for w in words] for words in r["bag"]]) for r in bags.toLocalIterator()])
 
     words = WordWeights(model.weights)
 
