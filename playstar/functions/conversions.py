@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 
 from playstar.functions.timeparts import epoch_ms_to_timestamp
 
-INTEGRAL_TEXT = r"^-?[0-9]+$"
-DIGITS_TEXT = r"^[0-9]+$"
-NUMERIC_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+INTEGRAL_TEXT = r"^-?[0-9]+\z"
+DIGITS_TEXT = r"^[0-9]+\z"
+NUMERIC_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _text_number(col: Column, pattern: str, target: str) -> tuple[Column, Column]:

@@ -36,18 +36,21 @@ from playstar.sources.tables import (
 def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of staging_events derived from the parsed log (rejects left out).
 
-    The staged rows are checkpointed to the shared folder, as a stored staging
-    table would be: analyses then start from plain typed columns instead of
-    re-deriving eighteen validated conversions inside every plan.
+    The frame is lazy, so a job's scan reads the log once and writes no copy of it.
     """
-    return staging.staged_events(read_table(spark, data_dir, PARSED_LOG)).checkpoint(eager=True)
+    return staging.staged_events(read_table(spark, data_dir, PARSED_LOG))
 
 
 def staged_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.staged_songs(read_table(spark, data_dir, PARSED_CATALOG)).checkpoint(eager=True)
+    return staging.staged_songs(read_table(spark, data_dir, PARSED_CATALOG))
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows without ids, for results that show none."""
+    return star.songplay_rows(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+
+
+def _numbered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_songplays(staged_events(spark, data_dir), staged_songs(spark, data_dir))
 
 
@@ -57,7 +60,8 @@ def _star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _song_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.plays_by_song(_star_join(spark, data_dir))
+    songs = staged_songs(spark, data_dir)
+    return reports.song_counts(_fact(spark, data_dir), star.dim_artists(songs), star.dim_songs(songs))
 
 
 def new_warehouse(spark: SparkSession, purpose: str = "warehouse") -> wh_plan.Warehouse:
@@ -155,13 +159,12 @@ def match_events_to_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _built_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     wh = new_warehouse(spark, f"star-{table}")
-    events, songs = staged_events(spark, data_dir), staged_songs(spark, data_dir)
-    builders = {
-        "songplays": lambda: star.fact_songplays(events, songs),
-        "users": lambda: star.dim_users(events),
-        "songs": lambda: star.dim_songs(songs),
-        "artists": lambda: star.dim_artists(songs),
-        "times": lambda: star.dim_times(events),
+    builders = {  # each reads only the input it needs
+        "songplays": lambda: _numbered_fact(spark, data_dir),
+        "users": lambda: star.dim_users(staged_events(spark, data_dir)),
+        "songs": lambda: star.dim_songs(staged_songs(spark, data_dir)),
+        "artists": lambda: star.dim_artists(staged_songs(spark, data_dir)),
+        "times": lambda: star.dim_times(staged_events(spark, data_dir)),
     }
     wh.replace(table, builders[table]())
     return wh.read(table)
@@ -249,8 +252,8 @@ def top_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     events, songs = staged_events(spark, data_dir), staged_songs(spark, data_dir)
-    fact = star.fact_songplays(events, songs)
-    song_counts = reports.plays_by_song(star.star_join(fact, star.dim_artists(songs), star.dim_songs(songs)))
+    fact = star.songplay_rows(events, songs).checkpoint()  # read by both reports
+    song_counts = reports.song_counts(fact, star.dim_artists(songs), star.dim_songs(songs))
     return reports.warehouse_report(
         events, songs, reports.top_song(song_counts), reports.top_location(reports.plays_by_location(fact))
     )
@@ -385,7 +388,7 @@ def song_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     events, songs = staged_events(spark, data_dir), staged_songs(spark, data_dir)
     return quality.orphan_fact_keys(
-        star.fact_songplays(events, songs), star.dim_users(events), star.dim_songs(songs),
+        star.songplay_rows(events, songs), star.dim_users(events), star.dim_songs(songs),
         star.dim_artists(songs), star.dim_times(events),
     )
 
@@ -417,7 +420,7 @@ SAMPLE_SEED = 20240101
 
 
 def sample_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.sample_rows(_fact(spark, data_dir), 0.01, SAMPLE_SEED, ["songplay_id"])
+    return approx.sample_rows(_numbered_fact(spark, data_dir), 0.01, SAMPLE_SEED, ["songplay_id"])
 
 
 # ---------------------------------------------------------------- stored warehouse runs
@@ -454,7 +457,7 @@ def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_songplays_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "songplays-export")
-    incremental.export_by_month(_fact(spark, data_dir), path)
+    incremental.export_by_month(_numbered_fact(spark, data_dir), path)
     return incremental.folder_rows(spark, path)
 
 
@@ -494,11 +497,12 @@ def load_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-_LOG_FILE = f"{PARSED_LOG}.parquet"
+# A pattern, because a stream can't start from the path of a single file; it fits a folder of part files too.
+_LOG_FILES = f"{PARSED_LOG}.parque[t]"
 
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_stream.read_log_stream(spark, data_dir, _LOG_FILE)
+    return log_stream.read_log_stream(spark, f"{data_dir}/{_LOG_FILES}")
 
 
 def stream_plays_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:

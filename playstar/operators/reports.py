@@ -30,6 +30,17 @@ def plays_by_song(star: DataFrame) -> DataFrame:
     return star.groupBy("name", "title").agg(_plays())
 
 
+def song_counts(songplays: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame:
+    """plays_by_song of the star join, counted before the dimensions are joined.
+
+    A fact row counts once for each version of its artist and song. Only one row
+    per (artist, song) pair is joined, however often it was played.
+    """
+    keyed = songplays.where("artist_id is not null and song_id is not null").groupBy("artist_id", "song_id").agg(_plays())
+    joined = keyed.join(artists.select("artist_id", "name"), "artist_id").join(songs.select("song_id", "title"), "song_id")
+    return joined.groupBy("name", "title").agg(F.sum("plays").alias("plays"))
+
+
 def plays_by_location(songplays: DataFrame) -> DataFrame:
     return songplays.groupBy("location").agg(_plays())
 

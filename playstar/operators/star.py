@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from playstar.functions import timeparts as tp
 from playstar.operators.keys import with_dense_id
-from playstar.operators.skew import ROWS_PER_TASK, hot_keys, salted_inner_join
 from playstar.schemas import SONGPLAY_KEY
 
 MATCH_COLUMNS = [
@@ -23,22 +22,21 @@ MATCH_COLUMNS = [
 ]
 
 
-def match_events_to_songs(events: DataFrame, songs: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def match_events_to_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Every (event, catalogue record) pair with equal title and artist name, byte for byte.
 
     An inner equi-join: NULL keys match nothing, and repeated records on either
-    side multiply the pairs. Tracks with more than `rows_per_task` events are
-    salted (see ``skew``), so one very popular track is joined by many tasks.
+    side multiply the pairs. Adaptive execution splits the partition of a very
+    popular track over many tasks.
     """
     e = events.select("ts", "userId", "sessionId", "itemInSession", "level", "song", "artist")
     s = songs.select(
         F.col("title").alias("song"), F.col("artist_name").alias("artist"), "song_id", "artist_id", "duration",
     )
-    hot = hot_keys(e, ["song", "artist"], rows_per_task)
-    return salted_inner_join(e, s, ["song", "artist"], hot).select(*MATCH_COLUMNS)
+    return e.join(s, ["song", "artist"]).select(*MATCH_COLUMNS)
 
 
-def songplay_rows(events: DataFrame, songs: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Distinct eight-column songplay rows, before ids are assigned.
 
     Both sides are reduced before the join: events to distinct tuples of the
@@ -60,11 +58,7 @@ def songplay_rows(events: DataFrame, songs: DataFrame, rows_per_task: int = ROWS
         .select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), "song_id", "artist_id")
         .distinct()
     )
-    # Counting keys on the input needs no deduplication: a key that is hot
-    # among distinct rows is hot among all rows.
-    hot = hot_keys(events.select("song", "artist"), ["song", "artist"], rows_per_task)
-    pairs = salted_inner_join(e, s, ["song", "artist"], hot)
-    return pairs.select(*SONGPLAY_KEY).distinct()
+    return e.join(s, ["song", "artist"]).select(*SONGPLAY_KEY).distinct()
 
 
 def fact_songplays(events: DataFrame, songs: DataFrame, start: int = 0) -> DataFrame:

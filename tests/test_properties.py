@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playstar import jobs
-from playstar.operators import activity, approx, graph, star
+from playstar.operators import activity, approx, graph, reports, star
 from playstar.plans import incremental
 
 
@@ -159,17 +159,12 @@ def test_resumable_load_survives_a_crash(spark, tmp_path):
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
 
 
-def test_salted_join_equals_plain_join(staged):
+def test_song_counts_equal_counts_over_the_star_join(staged):
     events, songs = staged
-    plain_pairs = (
-        events.join(songs, (events["song"] == songs["title"]) & (events["artist"] == songs["artist_name"]))
-        .select("ts", "userId", "sessionId", "itemInSession", "level", "song", "artist", "song_id", "artist_id", "duration")
-    )
-    # Two rows per task salts nearly every key, so the salted path is what runs.
-    salted = star.match_events_to_songs(events, songs, rows_per_task=2)
-    assert salted.exceptAll(plain_pairs).count() == 0 and plain_pairs.exceptAll(salted).count() == 0
-    key = [c for c in star.SONGPLAY_KEY]
-    assert star.songplay_rows(events, songs, rows_per_task=2).exceptAll(star.songplay_rows(events, songs).select(*key)).count() == 0
+    rows, artists, titles = star.songplay_rows(events, songs), star.dim_artists(songs), star.dim_songs(songs)
+    joined = reports.plays_by_song(star.star_join(rows, artists, titles))
+    counted = reports.song_counts(rows, artists, titles)
+    assert joined.exceptAll(counted).count() == 0 and counted.exceptAll(joined).count() == 0
 
 
 def test_top_k_in_slices_equals_whole_group_window(staged):
