@@ -24,11 +24,18 @@ SLICE_ROWS = 1000
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write a frame to the shared folder and read it back, which cuts its lineage."""
-    spark = frame.sparkSession
+    """Write a frame to the shared folder and read it back, which cuts its lineage.
+
+    Spark deletes the shuffle files of finished steps once the driver's JVM has
+    collected them as garbage. With a large heap that can take until the disks
+    are full, so a collection is asked for here.
+    """
+    spark, schema = frame.sparkSession, frame.schema
     path = run_dir(spark, purpose)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    del frame
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(schema).parquet(path)
 
 
 def hashed_fold(key: str, folds: int) -> Column:
