@@ -169,16 +169,36 @@ def paired(sorted_postings: DataFrame, percent: int) -> DataFrame:
     return arrow_batches(sorted_postings, work, T.StructType.fromDDL("a long, b long, member long, size long"))
 
 
+def packed(members: np.ndarray) -> bytes:
+    """The low 48 bits of each member: enough to compare two sets, and a quarter less to shuffle."""
+    return members.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpacked(members: bytes) -> np.ndarray:
+    wide = np.zeros((len(members) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(members, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
+
+
 def sets_of(docs: DataFrame, width: int) -> DataFrame:
-    """(set, members) for each document, members as bytes."""
+    """(set, members) for each distinct set that is not empty, members packed.
+
+    Rows lie partitioned by set. Joins on it need no further shuffle, so the
+    sets, which take as much room as the texts, are written once.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        hashes = RollingHash()
+        hashes, seen = RollingHash(), set()
         for _, texts in text_slices(batches):
-            own = [shingles(hashes, t, width) for t in texts]
-            yield {"set": [signature(s) for s in own], "members": [s.tobytes() for s in own]}
+            own = {signature(s): s for t in texts if len(s := shingles(hashes, t, width))}
+            new = [name for name in own if name not in seen]
+            if len(seen) > 500_000:
+                seen.clear()  # later copies only repeat rows
+            seen.update(new)
+            yield {"set": new, "members": [packed(own[name]) for name in new]}
 
-    return arrow_batches(docs.select(F.col("text").cast("string").alias("text")), work, T.StructType.fromDDL("set long, members binary"))
+    rows = arrow_batches(docs.select(F.col("text").cast("string").alias("text")), work, T.StructType.fromDDL("set long, members binary"))
+    return rows.dropDuplicates(["set"])
 
 
 def verified(pairs: DataFrame, sets: DataFrame, prefixes: Prefixes, percent: int) -> DataFrame:
@@ -189,7 +209,7 @@ def verified(pairs: DataFrame, sets: DataFrame, prefixes: Prefixes, percent: int
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                kept = [linked(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(part.column("left").to_pylist(), part.column("right").to_pylist(), strict=True)]
+                kept = [linked(unpacked(x), unpacked(y)) for x, y in zip(part.column("left").to_pylist(), part.column("right").to_pylist(), strict=True)]
                 yield {c: part.column(c).filter(pa.array(kept, pa.bool_())) for c in ("a", "b")}
 
     def linked(x: np.ndarray, y: np.ndarray) -> bool:
@@ -207,24 +227,26 @@ def divided(rows: DataFrame) -> DataFrame:
     return rows.groupBy("member").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("member")
 
 
-def rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """(member, set, size, part, turn): the prefix of each of sets(set, members, size, part) when members rank by their exact number of sets.
+def rarest(sets: DataFrame, apart: DataFrame, percent: int) -> DataFrame:
+    """(member, set, size, part, turn): the prefix of each of sets(set, members), described by apart(set, size, part), when members rank by their exact number of sets.
 
     Near copies of one text differ in members that hardly any other set has. A
     set with more of these than a link allows has no prefix member in common
-    with any other and drops out here.
+    with any other and drops out here. Members of a single set come first in the
+    order, so only their number is needed and they go no further than the count.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            own = [np.frombuffer(m, np.int64) for m in batch.column("members").to_pylist()]
-            counts = [len(m) for m in own]
-            yield {"member": np.concatenate([np.zeros(0, np.int64), *own])} | {c: np.repeat(batch.column(c).to_numpy(), counts) for c in ("set", "size", "part")}
+            own = [unpacked(m).view(np.int64) for m in batch.column("members").to_pylist()]
+            yield {"member": np.concatenate([np.zeros(0, np.int64), *own]), "set": np.repeat(batch.column("set").to_numpy(), [len(m) for m in own])}
 
-    rows = arrow_batches(sets.select("set", "size", "part", "members"), work, T.StructType.fromDDL("member long, set long, size long, part long"))
-    counted = rows.join(rows.groupBy("member").agg(F.count("*").alias("n")), "member")
-    order = F.row_number().over(Window.partitionBy("set").orderBy("n", F.xxhash64("member")))
-    return counted.withColumn("turn", order).where(F.expr(f"turn <= size - ceil({percent} * size / 100) + 1 and n > 1")).select("member", "set", "size", "part", "turn")
+    rows = arrow_batches(sets.select("set", "members"), work, T.StructType.fromDDL("member long, set long")).repartition("member")  # one shuffle for count and join
+    shared = rows.join(rows.groupBy("member").agg(F.count("*").alias("n")).where("n > 1"), "member")
+    by_set = Window.partitionBy("set")
+    ranked = shared.select("member", "set", F.row_number().over(by_set.orderBy("n", F.xxhash64("member"))).alias("place"), F.count("*").over(by_set).alias("n_shared"))
+    turn = F.col("size") - F.col("n_shared") + F.col("place")
+    return ranked.join(apart, "set").withColumn("turn", turn).where(F.expr(f"turn <= size - ceil({percent} * size / 100) + 1")).select("member", "set", "size", "part", "turn")
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -233,7 +255,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     Documents link if their sets of `width`-word shingles overlap by `percent`
     of their union or more. component_id is the lowest doc_id that links reach,
     the document's own included. Fewer words than `width` make one shingle. A
-    NULL or empty text links with nothing. Sets are told apart by 64-bit hashes.
+    NULL or empty text links with nothing. Sets are told apart by 64-bit hashes,
+    shingles of two compared sets by 48 bits.
     Rows that repeat a doc_id are joined like others; in a component without any
     doc_id, component_id is NULL.
     """
@@ -243,18 +266,15 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     candidates = stored(paired(postings(docs, prefixes, width).repartition("member").sortWithinPartitions("member", F.xxhash64("member", "set")), percent), "set-candidates")
     pairs = candidates.where("b is not null").select("a", "b").distinct()
     crowded = candidates.where("b is null").select("member", F.col("a").alias("set"), "size")
-    # The text of one document for each set that is in a pair or a large group.
-    named = candidates.select(F.explode(F.array_compact(F.array("a", "b"))).alias("set")).distinct()
-    owners = each.join(named, "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("owner")).select("owner").distinct()
-    texts = docs.select("doc_id", "text").join(owners, F.col("doc_id").eqNullSafe(F.col("owner")), "left_semi")
-    sets = stored(sets_of(texts, width).dropDuplicates(["set"]), "candidate-sets")
+    sets = sets_of(docs, width)
     links = stored(verified(pairs, sets, prefixes, percent), "set-links")
     parts = connected(links)
     # Sets of a large group that are still apart are compared with each other; members of one part need not be.
     placed = crowded.join(parts, F.col("set") == F.col("node"), "left").select("member", "set", "size", F.coalesce("part", "set").alias("part"))
     apart = stored(placed.join(divided(placed), "member", "left_semi").select("set", "size", "part").distinct(), "sets-apart")
     if not apart.isEmpty():
-        ranked = stored(rarest(sets.join(apart, "set"), percent), "rarest-members")
+        sets = stored(sets.join(apart, "set", "left_semi"), "sets-apart-members")
+        ranked = stored(rarest(sets, apart, percent), "rarest-members")
         # A pair's first common member stands early in both sets, the earlier the larger the smaller one is.
         least = ranked.groupBy("member").agg(F.min("size").alias("least"))
         early = ranked.join(least, "member").where(f"turn + ceil({percent} * (size + greatest(least, ceil({percent} * size / 100))) / {100 + percent}) <= size + 1").drop("least")
