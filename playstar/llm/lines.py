@@ -1,4 +1,4 @@
-"""Line dedup: lines that equal an earlier line up to one edit are removed.
+"""Line dedup: lines that equal an earlier line are removed, longer ones also if they equal it up to one edit.
 
 Two lines are one edit apart exactly if they share a text after each loses at
 most one character. All these shortened variants of a line are hashed and equal
@@ -32,21 +32,23 @@ def line_symbols(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def hashed_lines(docs: DataFrame, least: int) -> DataFrame:
-    """(doc_id, line, hash, halves) for each line of at least `least` characters. Lines one edit apart share one of the halves."""
+    """(doc_id, line, hash, halves) for each line with a word. Lines one edit apart share one of the halves; lines under `least` characters have none."""
     hashes = RollingHash()
 
     def lines(text: bytes | None) -> list[dict]:
         codes, start, end = line_symbols(text or b"")
-        long = np.flatnonzero(end - start >= least)
-        if not len(long):
+        filled = np.flatnonzero(end > start)
+        if not len(filled):
             return []
-        prefix, a, b = hashes.prefix(codes), start[long], end[long]
+        prefix, a, b = hashes.prefix(codes), start[filled], end[filled]
+        whole, long = hashes.spans(prefix, a, b).view(np.int64).tolist(), b - a >= least
+        a, b = a[long], b[long]
         halves = []
         for half in ((b - a - 1) // 2, (b - a - 2) // 2):  # as for the shorter line of a pair
             salt = half.astype(np.uint64) * np.uint64(2)
             halves += [mixed(hashes.spans(prefix, a, a + half) ^ salt), mixed(hashes.spans(prefix, b - half, b) ^ (salt + np.uint64(1)))]
-        whole = hashes.spans(prefix, a, b).view(np.int64).tolist()
-        return [{"line": i, "hash": h, "halves": x} for i, h, x in zip(long.tolist(), whole, np.stack(halves, 1).view(np.int64).tolist(), strict=True)]
+        shared = iter(np.stack(halves, 1).view(np.int64).tolist())
+        return [{"line": i, "hash": h, "halves": next(shared) if x else None} for i, h, x in zip(filled.tolist(), whole, long.tolist(), strict=True)]
 
     rows = map_texts(docs, ["doc_id"], lambda texts: {"lines": [lines(t) for t in texts]}, "lines array<struct<line:int,hash:long,halves:array<long>>>")
     return rows.select("doc_id", F.explode("lines").alias("x")).select("doc_id", "x.*")
@@ -103,12 +105,15 @@ def near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame, least: int = 30) -> DataFrame:
     """The documents without lines that repeat an earlier line, exactly or with one character changed, added or missing.
 
+    Exact copies go whatever their length. Only lines of at least `least`
+    characters are also matched with one edit, which changes what shorter ones say.
+
     Returns all columns of docs(doc_id, text, ...), text with the remaining
     lines, then n_lines_removed and emptied (words were there, none is left).
     Earlier means a lower doc_id, then a higher place in the text. Letter case
-    (A-Z) and white space around a line don't count; lines under `least`
-    characters always stay. A NULL text stays NULL. Rows that repeat a doc_id
-    count as one document, so their equal lines all stay.
+    (A-Z) and white space around a line don't count; lines without a word
+    always stay. A NULL text stays NULL. Rows that repeat a doc_id count as one
+    document, so their equal lines all stay.
     """
     lines = stored(hashed_lines(docs, least), "lines")
     place = F.struct("doc_id", "line")
@@ -116,6 +121,7 @@ def dedup_lines(docs: DataFrame, least: int = 30) -> DataFrame:
     near = near_repeats(docs, firsts).withColumn("near", F.lit(True))
     judged = firsts.join(near, "hash", "left").where(F.col("near") | (F.col("first") != F.col("last"))).select("hash", "first", "near")
     gone = lines.join(judged, "hash").where(F.col("near") | (place != F.col("first"))).groupBy(F.col("doc_id").alias("gone_doc")).agg(F.collect_set("line").alias("gone_lines"))
+    gone = stored(gone, "repeated-lines")  # frees the shuffle files of the comparison before the texts are shuffled
     rows = docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_doc"]), "left").drop("gone_doc")
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("gone_lines", i)), "\n")
     text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(kept)
