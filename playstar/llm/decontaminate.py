@@ -4,6 +4,7 @@ If a passage of m characters occurs with at most e edits, at least
 m + 1 - q (e + 1) of its q-grams occur unchanged, on diagonals at most e apart
 (the q-gram lemma). Shared q-grams are counted in diagonal bands that overlap by
 half; bands that reach the bound are verified by an alignment inside the band.
+Short passages get a smaller q, so that the bound tells them from chance matches.
 """
 
 from __future__ import annotations
@@ -16,7 +17,16 @@ from pyspark.sql import functions as F
 
 from playstar.llm.texts import RollingHash, map_texts
 
-Q = 10
+#: Lengths of q-grams to choose from; few, as each one in use takes a pass over every text.
+SIZES = (8, 6, 5, 4, 3, 2, 1)
+#: Unchanged q-grams that a passage of 40 characters or more should leave at the least.
+SHARED = 20
+
+
+def gram_size(length: int, edits: int) -> int:
+    """The largest q for which a passage with so many edits still keeps enough q-grams."""
+    most = (length + 1 - min(SHARED, length // 2)) // (edits + 1)
+    return next(q for q in SIZES if q <= max(1, most))
 
 
 def symbols(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -50,37 +60,28 @@ def band_edits(passage: np.ndarray, text: np.ndarray, low: int, width: int) -> i
 
 
 class PassageIndex:
-    """q-grams of a block of benchmark passages, to be looked up in texts."""
-
-    def __init__(self, items: list[tuple[int, str]], edit_share: float, least: int) -> None:
-        hashes, self.items, codes, owner, place = RollingHash(), [], [], [], []
-        for item_id, text in items:
-            x, _ = symbols(text.strip())
-            if len(x) < least:
-                continue
-            edits = min(int(edit_share * len(x)), (len(x) - 20) // Q - 1)
-            grams = self.grams(hashes, x)
-            codes.append(grams)
-            owner.append(np.full(len(grams), len(self.items)))
-            place.append(np.arange(len(grams)))
-            self.items.append((item_id, x, max(0, edits)))
-        self.codes, self.owner, self.place = (np.concatenate(a) if a else np.zeros(0, t) for a, t in ((codes, np.uint64), (owner, int), (place, int)))
+    """q-grams of benchmark passages (item_id, symbols, edits) that share one q, to be looked up in texts."""
+
+    def __init__(self, q: int, items: list[tuple[int, np.ndarray, int]]) -> None:
+        self.q, self.items = q, items
+        hashes = RollingHash()
+        codes = [self.grams(hashes, hashes.prefix(x)) for _, x, _ in items]
+        self.codes, self.owner = np.concatenate(codes), np.repeat(np.arange(len(items)), [len(c) for c in codes])
+        self.place = np.concatenate([np.arange(len(c)) for c in codes])
         order = np.argsort(self.codes, kind="stable")
         self.codes, self.owner, self.place = self.codes[order], self.owner[order], self.place[order]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.codes & np.uint64((1 << 20) - 1)] = True
-        self.edits = np.array([e for _, _, e in self.items], int)
-        self.bound = np.array([len(x) + 1 - Q * (e + 1) for _, x, e in self.items], int)
+        self.edits = np.array([e for _, _, e in items], int)
+        self.bound = np.array([len(x) + 1 - q * (e + 1) for _, x, e in items], int)
 
-    @staticmethod
-    def grams(hashes: RollingHash, x: np.ndarray) -> np.ndarray:
-        prefix, n = hashes.prefix(x), len(x) - Q + 1
-        return hashes.spans(prefix, np.arange(max(n, 0)), np.arange(Q, Q + max(n, 0)))
+    def grams(self, hashes: RollingHash, prefix: np.ndarray) -> np.ndarray:
+        at = np.arange(max(len(prefix) - self.q, 0))
+        return hashes.spans(prefix, at, at + self.q)
 
-    def search(self, hashes: RollingHash, text: str) -> Iterator[tuple[int, int, int, int]]:
+    def search(self, hashes: RollingHash, prefix: np.ndarray, x: np.ndarray, origin: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(item_id, start, end, edits) of each passage that the text holds; places are those of its first and last shared q-gram."""
-        x, origin = symbols(text)
-        codes = self.grams(hashes, x)
+        codes = self.grams(hashes, prefix)
         at = np.flatnonzero(self.maybe[codes & np.uint64((1 << 20) - 1)])
         first, last = (np.searchsorted(self.codes, codes[at], side) for side in ("left", "right"))
         counts = last - first
@@ -107,7 +108,25 @@ class PassageIndex:
                 low = int(band[own[0]]) * 2 * (edits + 1) - half * (edits + 1) - (1 << 40)
                 if (needed := band_edits(passage, x, low, 2 * (edits + 1))) <= edits:
                     done.add(item)
-                    yield item_id, int(origin[place[own].min()]), int(origin[min(place[own].max() + Q, len(x)) - 1]) + 1, needed
+                    yield item_id, int(origin[place[own].min()]), int(origin[min(place[own].max() + self.q, len(x)) - 1]) + 1, needed
+
+
+def passage_indexes(items: list[tuple[int, str]], edit_share: float, least: int) -> list[PassageIndex]:
+    """A block of benchmark passages, indexed by the q that suits each."""
+    by_size: dict[int, list] = {}
+    for item_id, text in items:
+        x, _ = symbols(text.strip())
+        if len(x) >= least:
+            edits = int(edit_share * len(x))
+            by_size.setdefault(gram_size(len(x), edits), []).append((item_id, x, edits))
+    return [PassageIndex(q, some) for q, some in by_size.items()]
+
+
+def search_text(indexes: list[PassageIndex], hashes: RollingHash, text: str) -> Iterator[tuple[int, int, int, int]]:
+    x, origin = symbols(text)
+    prefix = hashes.prefix(x)
+    for index in indexes:
+        yield from index.search(hashes, prefix, x, origin)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.08, least: int = 40, block: int = 20_000) -> DataFrame:
@@ -123,22 +142,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.0
     given = benchmark.where(F.length("text") >= least).select("item_id", "text").distinct()
     found, items = [], []
 
-    def search(index: PassageIndex) -> DataFrame:
+    def search(indexes: list[PassageIndex]) -> DataFrame:
         hashes = RollingHash()
         names = ("item_id", "start", "end", "edits")
 
         def compute(texts: list) -> dict:
-            return {"found": [[dict(zip(names, f, strict=True)) for f in index.search(hashes, t.decode())] if t else [] for t in texts]}
+            return {"found": [[dict(zip(names, f, strict=True)) for f in search_text(indexes, hashes, t.decode())] if t else [] for t in texts]}
 
         return map_texts(docs, ["doc_id"], compute, "found array<struct<item_id:long,start:int,end:int,edits:int>>")
 
     for row in given.toLocalIterator():
         items.append((row["item_id"], row["text"]))
         if len(items) == block:
-            found.append(search(PassageIndex(items, edit_share, least)))
+            found.append(search(passage_indexes(items, edit_share, least)))
             items = []
     if items or not found:
-        found.append(search(PassageIndex(items, edit_share, least)))
+        found.append(search(passage_indexes(items, edit_share, least)))
     whole = found[0]
     for more in found[1:]:
         whole = whole.unionAll(more)
