@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playstar.llm.texts import RollingHash, arrow_batches, mixed, stored, text_slices
+from playstar.llm.texts import RollingHash, arrow_batches, stored, text_slices
 
 ANCHOR = 64
 #: Strings of a segment that are filed together, counted from the anchor.
@@ -54,7 +54,7 @@ def segments_of(hashes: RollingHash, text: bytes, length: int) -> tuple[np.ndarr
 
 
 def blocks_of(hashes: RollingHash, text: bytes, pieces: list[dict], length: int) -> list[tuple]:
-    """Common part, content, start, end and tags of each block of open segments; a tag is a short hash of a string."""
+    """Common part, content, start, end and tags of each block of open segments; a tag is the 64-bit hash of a string."""
     prefix, out = hashes.prefix(np.frombuffer(text, np.uint8)), []
     start, end, lead = (np.array([p[c] for p in pieces], np.int64) for c in ("start", "end", "lead"))
     anchor, last = start + lead, end - length
@@ -67,7 +67,7 @@ def blocks_of(hashes: RollingHash, text: bytes, pieces: list[dict], length: int)
     content = hashes.spans(prefix, first, final + length).view(np.int64)
     for c, whole, a, b in zip(common.tolist(), content.tolist(), first.tolist(), final.tolist(), strict=True):
         at = np.arange(a, b + 1)
-        out.append((c, whole, a, b + length, (hashes.spans(prefix, at, at + length) >> np.uint64(32)).astype(np.uint32).tobytes()))
+        out.append((c, whole, a, b + length, hashes.spans(prefix, at, at + length).tobytes()))
     return out
 
 
@@ -156,17 +156,17 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     opened = texts.join(wanted, F.col("row") == F.col("of")).dropDuplicates(["row"]).select("row", "text", "pieces")
     blocks = arrow_batches(opened, block_rows, T.StructType.fromDDL("row long, anchor long, content long, start long, end long, tags binary"))
-    closer = stored(neighbours(blocks, ["anchor", "content"], "row long, anchor long, start long, end long, tags binary, settled boolean, open boolean", judge_segments), "blocks")
+    closer = stored(neighbours(blocks, ["anchor", "content"], "row long, start long, end long, tags binary, settled boolean, open boolean", judge_segments), "blocks")
 
     def string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            tags = [np.frombuffer(t, np.uint32) for t in batch.column("tags").to_pylist()]
+            tags = [np.frombuffer(t, np.int64) for t in batch.column("tags").to_pylist()]
             counts = [len(t) for t in tags]
-            row, anchor, start = (np.repeat(batch.column(c).to_numpy(), counts) for c in ("row", "anchor", "start"))
+            row, start = (np.repeat(batch.column(c).to_numpy(), counts) for c in ("row", "start"))
             place = np.concatenate([np.zeros(0, np.int64), *map(np.arange, counts)])
-            yield {"string": mixed(anchor.view(np.uint64) + np.concatenate([np.zeros(0, np.uint32), *tags])).view(np.int64), "row": row, "start": start + place}
+            yield {"string": np.concatenate([np.zeros(0, np.int64), *tags]), "row": row, "start": start + place}
 
-    strings = arrow_batches(closer.where("open").select("row", "anchor", "start", "tags"), string_rows, T.StructType.fromDDL("string long, row long, start long"))
+    strings = arrow_batches(closer.where("open").select("row", "start", "tags"), string_rows, T.StructType.fromDDL("string long, row long, start long"))
     shared = neighbours(strings, ["string"], "row long, start long", judge_strings)
     runs = judged.where("settled").select("row", "start", "end").unionByName(closer.where("settled").select("row", "start", "end")).unionByName(shared.withColumn("end", F.col("start") + length))
     spans = runs.groupBy(F.col("row").alias("of")).agg(F.collect_list(F.struct("start", "end")).alias("runs"))
