@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstar.llm import decontaminate, lines, mixing, quality, repeats, rules, similar, toxicity
+from playstar.llm import decontaminate, lines, mixing, pages, quality, repeats, rules, similar, toxicity
 from playstar.llm.texts import hashed_fold
 from playstar.sources.tables import read_table
 
@@ -55,3 +55,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document go into a mix of sources weighted 3, 1, 2."""
     return mixing.mix(read_table(spark, data_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_main_text(read_table(spark, data_dir, "pages"))
