@@ -10,6 +10,8 @@ expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,6 +54,11 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
     )
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body over a value that is computed once, not once for each place that names it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def hypergeometric(total: Column, marked: Column, drawn: Column, uniform: Column) -> Column:
     """How many marked items are among the drawn ones, by inverting the distribution at a uniform number.
 
@@ -62,25 +69,34 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, uniform: Column
     reach = 12 * F.sqrt(mean * (1 - marked / F.greatest(total, F.lit(1)))) + 12
     low = F.greatest(F.lit(0).cast("long"), drawn + marked - total, F.floor(mean - reach))
     high = F.least(drawn, marked, F.ceil(mean + reach))
+    zero = F.lit(0.0)
+    given = F.struct(
+        marked.alias("marked"), drawn.alias("drawn"), (total - marked - drawn).alias("rest"),
+        low.alias("low"), high.alias("high"), uniform.alias("uniform"),
+    )
+
+    def search(g: Column) -> Column:
+        def next_log(s: Column, k: Column) -> Column:
+            ratio = F.log((g["marked"] - k + 1.0) * (g["drawn"] - k + 1.0)) - F.log(k * (g["rest"] + k + 0.0))
+            return F.when(k == g["low"], zero).otherwise(s["log"] + ratio)
 
-    def next_log(s: Column, k: Column) -> Column:
-        ratio = F.log((marked - k + 1.0) * (drawn - k + 1.0)) - F.log(k * (total - marked - drawn + k + 0.0))
-        return F.when(k == low, F.lit(0.0)).otherwise(s["log"] + ratio)
+        def add(s: Column, k: Column) -> Column:
+            return bound(next_log(s, k), lambda x: F.struct(x.alias("log"), (s["sum"] + F.exp(x)).alias("sum")))
 
-    def add(s: Column, k: Column) -> Column:
-        return F.struct(next_log(s, k).alias("log"), (s["sum"] + F.exp(next_log(s, k))).alias("sum"))
+        def find(wanted: Column) -> Callable[[Column, Column], Column]:
+            def step(s: Column, k: Column) -> Column:
+                return bound(add(s, k), lambda n: F.struct(
+                    n["log"].alias("log"), n["sum"].alias("sum"), F.when(n["sum"] < wanted, k + 1).otherwise(s["hit"]).alias("hit")
+                ))
 
-    def find(whole: Column):
-        def step(s: Column, k: Column) -> Column:
-            upto = s["sum"] + F.exp(next_log(s, k))
-            return F.struct(next_log(s, k).alias("log"), upto.alias("sum"), F.when(upto < uniform * whole, k + 1).otherwise(s["hit"]).alias("hit"))
+            return step
 
-        return step
+        counts = F.sequence(g["low"], g["high"])
+        whole = F.aggregate(counts, F.struct(zero.alias("log"), zero.alias("sum")), add, lambda s: s["sum"])
+        start = F.struct(zero.alias("log"), zero.alias("sum"), g["low"].alias("hit"))
+        return bound(g["uniform"] * whole, lambda w: F.least(g["high"], F.aggregate(counts, start, find(w), lambda s: s["hit"])))
 
-    counts, zero = F.sequence(low, high), F.lit(0.0)
-    whole = F.aggregate(counts, F.struct(zero.alias("log"), zero.alias("sum")), add, lambda s: s["sum"])
-    start = F.struct(zero.alias("log"), zero.alias("sum"), low.alias("hit"))
-    return F.least(high, F.aggregate(counts, start, find(whole), lambda s: s["hit"]))
+    return bound(given, search)
 
 
 def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
@@ -96,8 +112,9 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
 
         def draw(s: Column, q: Column) -> Column:
             uniform = F.pmod(F.xxhash64(F.lit(seed), s["shard"], s["total"], F.size(s["left"])), F.lit(1 << 50)) / float(1 << 50)
-            taken = hypergeometric(s["total"], q, s["open"], uniform)
-            return F.struct((s["total"] - q).alias("total"), (s["open"] - F.element_at(F.array(taken), 1)).alias("open"), s["shard"].alias("shard"), F.concat(s["left"], F.array(taken)).alias("left"))
+            return bound(hypergeometric(s["total"], q, s["open"], uniform), lambda taken: F.struct(
+                (s["total"] - q).alias("total"), (s["open"] - taken).alias("open"), s["shard"].alias("shard"), F.concat(s["left"], F.array(taken)).alias("left")
+            ))
 
         start = F.struct(total.alias("total"), F.floor(total / 2).alias("open"), F.col("shard").alias("shard"), F.expr("cast(array() as array<bigint>)").alias("left"))
         halves = F.array(
@@ -174,19 +191,23 @@ def mix(docs: DataFrame, weights: list[float] = (3, 1, 2), share: float = 1.5, m
 def mixed_texts(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: a row for each use of a document, with its shard and its random order in the shard.
 
-    Columns are those of docs, then mix_shard, mix_pass and mix_order. A
-    document taken in part keeps its first words with their white space.
-    Rows are grouped by shard and sorted by mix_order, ready to be written.
-    doc_id must be unique for texts to be told apart; rows that repeat a doc_id
-    are used as often as any of them is picked.
+    Columns are those of docs, then mix_shard, mix_pass and mix_order, which
+    replace input columns of these names. A document taken in part keeps its
+    first words with their white space. Each shard is spread over up to 64
+    partitions by mix_order, and each partition is sorted by shard and
+    mix_order. doc_id must be unique for texts to be told apart; rows that
+    repeat a doc_id are used as often as any of them is picked.
     """
-    picks = mix(docs, **settings).select(F.col("doc_id").alias("mix_doc"), F.col("size").alias("mix_size"), F.explode("picks").alias("mix_pick")).distinct()
-    pieces = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    text = F.when(F.col("mix_pick.words") < F.col("mix_size"), F.array_join(F.slice(pieces, 1, F.col("mix_pick.words").cast("int")), "")).otherwise(F.col("text"))
-    joined = docs.join(picks, F.col("doc_id").eqNullSafe(F.col("mix_doc")))
+    kept = [c for c in docs.columns if c not in ("mix_shard", "mix_pass", "mix_order")]
+    rows = docs.select(F.col("doc_id").alias("of"), F.struct(*kept).alias("row"))
+    picks = mix(docs, **settings).select(F.col("doc_id").alias("doc"), "size", F.explode("picks").alias("pick")).distinct()
+    joined = rows.join(picks, F.col("of").eqNullSafe(F.col("doc")))
+    pieces = F.regexp_extract_all("row.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    first = F.array_join(F.slice(pieces, 1, F.col("pick.words").cast("int")), "")
+    text = F.when(F.col("pick.words") < F.col("size"), first).otherwise(F.col("row.text"))
     return joined.select(
-        *[text.alias(c) if c == "text" else docs[c] for c in docs.columns],
-        F.col("mix_pick.shard").alias("mix_shard"),
-        F.col("mix_pick.pass").alias("mix_pass"),
-        F.xxhash64(F.lit(settings.get("seed", 17)), "doc_id", "mix_pick.pass").alias("mix_order"),
+        *[(text if c == "text" else F.col("row")[c]).alias(c) for c in kept],
+        F.col("pick.shard").alias("mix_shard"),
+        F.col("pick.pass").alias("mix_pass"),
+        F.xxhash64(F.lit(settings.get("seed", 17)), "of", "pick.pass").alias("mix_order"),
     ).repartition("mix_shard", F.pmod("mix_order", F.lit(64))).sortWithinPartitions("mix_shard", "mix_order")
