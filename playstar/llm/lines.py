@@ -12,11 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playstar.llm.texts import RollingHash, arrow_batches, map_texts, mixed, stored, text_slices
+from playstar.llm.texts import RollingHash, arrow_batches, bound, map_texts, mixed, stored, text_slices
 
 
 def line_symbols(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,6 +86,7 @@ def near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high").select("half")
     suspects = halves.join(shared, "half", "left_semi").select("hash").distinct()
     places = firsts.join(suspects, "hash", "left_semi").groupBy(F.col("first.doc_id").alias("at_doc")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "hash")).alias("lines"))
+    places = stored(places, "suspect-lines")  # the texts are shuffled apart from the halves
     found = stored(variants(docs.join(places, F.col("doc_id").eqNullSafe(F.col("at_doc")))).dropDuplicates(["hash"]), "line-variants")
     found = found.join(firsts.select("hash", "first"), "hash")
     each = found.select("hash", "first", F.posexplode("variants").alias("removed_at", "variant"))
@@ -109,22 +110,27 @@ def dedup_lines(docs: DataFrame, least: int = 30) -> DataFrame:
     characters are also matched with one edit, which changes what shorter ones say.
 
     Returns all columns of docs(doc_id, text, ...), text with the remaining
-    lines, then n_lines_removed and emptied (words were there, none is left).
-    Earlier means a lower doc_id, then a higher place in the text. Letter case
-    (A-Z) and white space around a line don't count; lines without a word
-    always stay. A NULL text stays NULL. Rows that repeat a doc_id count as one
-    document, so their equal lines all stay.
+    lines, then n_lines_removed and emptied (words were there, none is left),
+    which replace input columns of these names. Earlier means a lower doc_id,
+    then a higher place in the text. Letter case (A-Z) and white space around a
+    line don't count; lines without a word always stay. A NULL text stays NULL.
+    Rows that repeat a doc_id count as one document, so their equal lines all
+    stay.
     """
     lines = stored(hashed_lines(docs, least), "lines")
     place = F.struct("doc_id", "line")
     firsts = stored(lines.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.first("halves").alias("halves")), "line-firsts")
-    near = near_repeats(docs, firsts).withColumn("near", F.lit(True))
+    near = stored(near_repeats(docs, firsts), "near-lines").withColumn("near", F.lit(True))
     judged = firsts.join(near, "hash", "left").where(F.col("near") | (F.col("first") != F.col("last"))).select("hash", "first", "near")
-    gone = lines.join(judged, "hash").where(F.col("near") | (place != F.col("first"))).groupBy(F.col("doc_id").alias("gone_doc")).agg(F.collect_set("line").alias("gone_lines"))
-    gone = stored(gone, "repeated-lines")  # frees the shuffle files of the comparison before the texts are shuffled
-    rows = docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_doc"]), "left").drop("gone_doc")
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("gone_lines", i)), "\n")
-    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(kept)
-    count = F.coalesce(F.size("gone_lines"), F.lit(0))
-    cut = rows.withColumn("text", text).withColumn("n_lines_removed", F.greatest(count, F.lit(0))).drop("gone_lines")
+    gone = lines.select("doc_id", "line", "hash").join(judged, "hash").where(F.col("near") | (place != F.col("first")))
+    gone = stored(gone.groupBy(F.col("doc_id").alias("gone_doc")).agg(F.collect_set("line").alias("gone")), "repeated-lines")
+    names = [c for c in docs.columns if c not in ("n_lines_removed", "emptied")]
+    rows = docs.select(F.col("doc_id").alias("doc"), F.struct(*names).alias("row")).join(gone, F.col("doc").eqNullSafe(F.col("gone_doc")), "left")
+
+    def kept(parts: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone")
+        return F.array_join(F.transform(places, lambda i: F.get(parts, i)), "\n")
+
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(bound(F.split("row.text", "\n", -1), kept))
+    cut = rows.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in names], F.coalesce(F.array_size("gone"), F.lit(0)).alias("n_lines_removed"))
     return cut.withColumn("emptied", (F.col("n_lines_removed") > 0) & ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]"))

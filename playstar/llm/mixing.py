@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstar.llm.texts import WORD, stored
+from playstar.llm.texts import WORD, bound, stored
 
 #: A source's documents are permuted over so many buckets, so that no task sorts a whole source.
 BUCKETS = 512
@@ -54,11 +54,6 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
     )
 
 
-def bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """body over a value that is computed once, not once for each place that names it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def hypergeometric(total: Column, marked: Column, drawn: Column, uniform: Column) -> Column:
     """How many marked items are among the drawn ones, by inverting the distribution at a uniform number.
 

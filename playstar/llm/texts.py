@@ -21,23 +21,29 @@ from playstar.config import run_dir
 #: Spark pattern of a word: a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_ROWS = 1000
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to the shared folder and read it back, which cuts its lineage.
 
-    Spark deletes the shuffle files of finished steps once the driver's JVM has
-    collected them as garbage. With a large heap that can take until the disks
-    are full, so a collection is asked for here.
+    The shuffle files of the step are deleted as soon as its result is written.
     """
     spark, schema = frame.sparkSession, frame.schema
-    path = run_dir(spark, purpose)
-    frame.write.parquet(path)
-    del frame
-    spark.sparkContext._jvm.System.gc()
+    path, before = run_dir(spark, purpose), spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(schema).parquet(path)
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body over a value that is computed once, not once for each place that names it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def hashed_fold(key: str, folds: int) -> Column:
     """crc32 of the key's text modulo folds; NULL for a NULL key."""
     return F.crc32(F.col(key).cast("string")) % F.lit(folds)
