@@ -6,6 +6,8 @@ every stage's result to the shared folder and feeds it to the next one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +20,31 @@ from playstar.llm.toxicity import score_toxicity
 from playstar.sources.tables import read_table
 
 
+def _beside(docs: DataFrame, used: list[str], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The stage's result over the columns it uses; all others ride along in one struct, so that no name clashes."""
+    used = [c for c in docs.columns if c in used]
+    others = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in used]).alias("other_columns")
+    done = stage(docs.select(*used, others))
+    return done.select(*[F.col(c) if c in used else F.col("other_columns")[c].alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score stays under 0.5."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    return score_toxicity(docs, labels, keep=tuple(docs.columns)).where("score < 0.5").select(docs.columns)
+    return _beside(docs, ["doc_id", "text"], lambda d: score_toxicity(d, labels, keep=tuple(d.columns)).where("score < 0.5"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that an earlier document or line has; those that lose all their words go."""
-    cut = dedup_lines(docs).where("not emptied")
-    if "n_chars" in docs.columns:
-        changed = F.when(F.col("n_lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-        cut = cut.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+
+    def cut(rows: DataFrame) -> DataFrame:
+        left = dedup_lines(rows).where("not emptied")
+        if "n_chars" not in rows.columns:
+            return left
+        size = F.when(F.col("n_lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        return left.withColumn("n_chars", size.cast(rows.schema["n_chars"].dataType))
+
+    return _beside(docs, ["doc_id", "text", "n_chars"], cut)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
