@@ -16,16 +16,19 @@ from pyspark.sql import functions as F
 
 from playstar.config import run_dir
 from playstar.functions import timeparts as tp
-from playstar.operators import activity, approx, graph, keys, loaders, models, pairs, quality, reports, staging, star
-from playstar.plans import incremental
+from playstar.operators import activity, approx, artists, charts, graph, keys, loaders, models, pairs, quality, reports, staging, star
+from playstar.plans import deliveries, incremental
+from playstar.plans import folders as folder_plan
 from playstar.plans import warehouse as wh_plan
 from playstar.streaming import log_stream
 from playstar.sources.tables import (
+    LATE_SONG_FILES,
     LOG_PATHS,
     PARSED_CATALOG,
     PARSED_LOG,
     RAW_LOG_LINES,
     RAW_SONG_FILES,
+    RESENT_LOG_LINES,
     read_table,
 )
 
@@ -339,7 +342,7 @@ def first_play_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.churned_users(staged_events(spark, data_dir))
+    return activity.churned_users(read_table(spark, data_dir, PARSED_LOG))
 
 
 def retention_by_registration_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -482,7 +485,8 @@ def load_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     events, bad_lines = loaders.load_events(
         read_table(spark, data_dir, RAW_LOG_LINES), _log_paths(spark, data_dir), reuse=True
     )
-    songs, bad_files = loaders.load_songs(read_table(spark, data_dir, RAW_SONG_FILES), reuse=True)
+    files = read_table(spark, data_dir, RAW_SONG_FILES).unionByName(read_table(spark, data_dir, LATE_SONG_FILES))
+    songs, bad_files = loaders.load_songs(files, reuse=True)
     wh.replace("log_quarantine", bad_lines)
     wh.replace("song_quarantine", bad_files)
     wh_plan.load_staging(wh, events, songs, "overwrite")
@@ -495,6 +499,81 @@ def load_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def build_keyed_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songplays of a star whose tables have true keys."""
+    wh = new_warehouse(spark, "keyed-star")
+    wh.replace("staging_events", staged_events(spark, data_dir))
+    wh.replace("staging_songs", staged_songs(spark, data_dir))
+    wh_plan.build_keyed_star(wh)
+    return wh.read("songplays")
+
+
+def add_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songplays after a catalogue delivery that comes later than the plays of its songs."""
+    wh = _stored_star(spark, data_dir, "late-songs")
+    deliveries.add_late_songs(wh, read_table(spark, data_dir, LATE_SONG_FILES))
+    return wh.read("songplays")
+
+
+def replace_resent_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songplays after corrected log files took the place of their first versions."""
+    wh = new_warehouse(spark, "resent-files")
+    events, _ = staging.stage_events(read_table(spark, data_dir, PARSED_LOG), keep=["log_file"])
+    wh.replace("staging_events", events)
+    wh.replace("staging_songs", staged_songs(spark, data_dir))
+    wh_plan.build_star(wh, "overwrite")
+    deliveries.replace_log_files(wh, read_table(spark, data_dir, RESENT_LOG_LINES), _log_paths(spark, data_dir))
+    return wh.read("songplays")
+
+
+def erase_cancelled_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows deleted and left per table after the listeners who cancelled were erased."""
+    wh = _stored_star(spark, data_dir, "erase-listeners")
+    log = read_table(spark, data_dir, PARSED_LOG)
+    wh.replace("rejected_events", staging.stage_events(log)[1])
+    return deliveries.erase_listeners(wh, activity.churned_users(log))
+
+
+def warehouse_from_folders(spark: SparkSession, log_folder: str, song_folder: str, jsonpaths: str) -> DataFrame:
+    """Songplays of a warehouse loaded from folders of log files and one-song files.
+
+    Files load in batches; a run that was stopped goes on with the files left.
+    """
+    wh = new_warehouse(spark, "from-folders")
+    logs = folder_plan.FolderLoad(spark, f"{wh.root}/log-batches", folder_plan.read_jsonpaths(spark, jsonpaths))
+    songs = folder_plan.FolderLoad(spark, f"{wh.root}/song-batches")
+    logs.run(log_folder)
+    songs.run(song_folder)
+    for name, load in (("log_quarantine", logs), ("song_quarantine", songs)):
+        wh.replace(name, load.read("bad"))
+    wh_plan.load_staging(wh, logs.read("rows"), songs.read("rows"), "overwrite")
+    wh_plan.build_star(wh, "overwrite")
+    return wh.read("songplays")
+
+
+# ---------------------------------------------------------------- charts and profiles
+
+
+def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return charts.weekly_song_chart(_fact(spark, data_dir))
+
+
+def peak_concurrent_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return charts.peak_concurrent_streams(staged_events(spark, data_dir))
+
+
+def resolve_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist popularity with all ids of an artist taken together, late catalogue files included."""
+    late, _ = loaders.load_songs(read_table(spark, data_dir, LATE_SONG_FILES))
+    songs = staged_songs(spark, data_dir).unionByName(late).checkpoint()
+    return artists.resolve_artists(songs, star.songplay_rows(staged_events(spark, data_dir), songs))
+
+
+def profile_staging_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = quality.profile_columns(staged_events(spark, data_dir), "staging_events")
+    return events.unionAll(quality.profile_columns(staged_songs(spark, data_dir), "staging_songs"))
+
+
 # ---------------------------------------------------------------- streams
 
 # A pattern, because a stream can't start from the path of a single file; it fits a folder of part files too.
@@ -674,7 +753,9 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered raw log lines, then the raw catalogue files, into stored staging tables."""
     wh = new_warehouse(spark, "load-staging")
-    events, _ = loaders.load_events(read_table(spark, data_dir, RAW_LOG_LINES), _log_paths(spark, data_dir))
-    songs, _ = loaders.load_songs(read_table(spark, data_dir, RAW_SONG_FILES))
+    events, bad_lines = loaders.load_events(read_table(spark, data_dir, RAW_LOG_LINES), _log_paths(spark, data_dir), reuse=True)
+    songs, bad_files = loaders.load_songs(read_table(spark, data_dir, RAW_SONG_FILES), reuse=True)
+    wh.replace("log_quarantine", bad_lines)
+    wh.replace("song_quarantine", bad_files)
     wh_plan.load_staging(wh, events, songs, "append")
     return _counts_frame(spark, {t: wh.row_count(t) for t in ("staging_events", "staging_songs")})

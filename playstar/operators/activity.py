@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.functions import timeparts as tp
+from playstar.functions.conversions import convert
 from playstar.operators.sequences import carry_forward, hour_bucket, with_previous
 
 NEXT_SONG = "NextSong"
@@ -161,13 +162,19 @@ def first_play_per_user(events: DataFrame) -> DataFrame:
     )
 
 
-def churned_users(events: DataFrame) -> DataFrame:
+def churned_users(play_log: DataFrame) -> DataFrame:
     """Listeners who cancelled: first cancellation time, level then (largest if several), plays before it.
 
-    Plays are first counted per (listener, ts) so the join carries one row per
-    instant; the cancellation side has one row per listener.
+    Reads the parsed log itself: staging has no room for the name of the
+    cancellation page. A record needs a listener id and a time; no other column
+    is checked. Records that repeat in several files count once. Plays are first
+    counted per (listener, ts) so the join carries one row per instant; the
+    cancellation side has one row per listener.
     """
-    e = clean_events(events)
+    records = play_log.drop("log_file")
+    user, _ = convert(F.col("userId"), records.schema["userId"].dataType, ("int",), digits_only=True)
+    ts, _ = convert(F.col("ts"), records.schema["ts"].dataType, ("timestamp",))
+    e = with_user_and_time(records.where(F.col("page").isin(CANCELLATION, NEXT_SONG)).distinct().withColumns({"userId": user, "ts": ts}))
     first_cancel = F.max_by(
         F.struct("ts", "level"), F.struct(-tp.timestamp_to_epoch_ms(F.col("ts")), F.col("level"))
     )

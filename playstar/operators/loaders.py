@@ -109,7 +109,7 @@ def song_key_values(song_files: DataFrame) -> DataFrame:
     return parsed.where(F.col(STATUS).isNull()).select("file_path", *SONG_NAMES)
 
 
-def load_songs(song_files: DataFrame, reuse: bool = False) -> tuple[DataFrame, DataFrame]:
+def load_songs(song_files: DataFrame, keep_file: bool = False, reuse: bool = False) -> tuple[DataFrame, DataFrame]:
     """(staged song rows, quarantined files) of raw catalogue files.
 
     Reasons: 'empty' (only white space), 'not_json', 'not_one_object',
@@ -128,6 +128,7 @@ def load_songs(song_files: DataFrame, reuse: bool = False) -> tuple[DataFrame, D
     annotated = annotated.withColumn("reason", reason).withColumn(
         "column_name", F.when(F.col(STATUS).isNull(), failed_col())
     )
-    staged = annotated.where(F.col("reason").isNull()).select(*[typed_col(n).alias(n) for n in SONG_NAMES])
+    keep = ["file_path"] if keep_file else []
+    staged = annotated.where(F.col("reason").isNull()).select(*keep, *[typed_col(n).alias(n) for n in SONG_NAMES])
     quarantine = annotated.where(F.col("reason").isNotNull()).select("file_path", "content", "reason", "column_name")
     return staged, quarantine

@@ -175,3 +175,29 @@ def orphan_fact_keys(songplays: DataFrame, users: DataFrame, songs: DataFrame, a
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: rows, NULLs, blank texts, zeros and an estimate of the distinct values.
+
+    One pass keeps a few counters and a sketch of at most 16 KB per column,
+    whatever the number of rows. An empty table gives zeros.
+    """
+    aggs = []
+    for i, field in enumerate(df.schema.fields):
+        value, text = F.col(field.name), isinstance(field.dataType, T.StringType)
+        number = isinstance(field.dataType, T.NumericType)
+        aggs += [
+            F.count_if(value.isNull()).alias(f"nulls{i}"),
+            (F.count_if(value.rlike(r"\A[ \t\r\n]*\z")) if text else F.lit(0).cast("bigint")).alias(f"blanks{i}"),
+            (F.count_if(value == 0) if number else F.lit(0).cast("bigint")).alias(f"zeros{i}"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14)), F.lit(0)).cast("bigint").alias(f"distinct{i}"),
+        ]
+    totals = df.agg(F.count("*").alias("rows"), *aggs)
+    each = [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"nulls{i}").alias("nulls"), F.col(f"blanks{i}").alias("blanks"), F.col(f"zeros{i}").alias("zeros"), F.col(f"distinct{i}").alias("distinct_values"))
+        for i, c in enumerate(df.columns)
+    ]
+    return totals.select("rows", F.explode(F.array(*each)).alias("c")).select(
+        F.lit(table_name).alias("table_name"), "c.column_name", "rows", "c.nulls", "c.blanks", "c.zeros", "c.distinct_values"
+    )

@@ -120,3 +120,18 @@ def star_join(songplays: DataFrame, artists: DataFrame, songs: DataFrame) -> Dat
             "song_id", "title", "year", "duration",
         )
     )
+
+
+def one_record_per_song(songs: DataFrame) -> DataFrame:
+    """Of the catalogue records with one title and artist name, the one with the smallest song_id, then artist_id, NULL last."""
+    order = F.struct(F.col("song_id").isNull(), "song_id", F.col("artist_id").isNull(), "artist_id")
+    known = songs.where("title is not null and artist_name is not null")
+    chosen = known.groupBy("title", "artist_name").agg(F.min_by(F.struct("song_id", "artist_id"), order).alias("record"))
+    return chosen.select("title", "artist_name", "record.song_id", "record.artist_id")
+
+
+def one_row_per_key(dimension: DataFrame) -> DataFrame:
+    """A dimension with its first column as a true key: one whole row for each value that isn't NULL."""
+    key = dimension.columns[0]
+    rows = dimension.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max(F.struct(*dimension.columns)).alias("row"))
+    return rows.select("row.*")

@@ -40,6 +40,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.root = root.rstrip("/")
+        self._versions: dict[str, list[str]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
 
     def name(self, table: str) -> str:
@@ -49,7 +50,22 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def _new_version(self, table: str) -> str:
-        return f"{self.root}/{table}/v-{uuid.uuid4().hex[:16]}"
+        location = f"{self.root}/{table}/v-{uuid.uuid4().hex[:16]}"
+        self._versions.setdefault(table, []).append(location)
+        return location
+
+    def remove_old_versions(self, tables: list[str]) -> None:
+        """Delete the replaced contents of tables, as far as this object wrote them.
+
+        Folders that other runs wrote stay; the storage's retention policy removes them.
+        """
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for table in tables:
+            written = self._versions.get(table, [])
+            for location in written[:-1]:
+                old = path(location)
+                old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+            self._versions[table] = written[-1:]
 
     def create(self, table: str, schema: T.StructType | None = None) -> None:
         """Create an empty table; fails if it exists (no IF NOT EXISTS, as a reset expects)."""
@@ -107,6 +123,18 @@ class Warehouse:
         return 0 if top is None else int(top) + 1
 
 
+def build_keyed_star(wh: Warehouse) -> None:
+    """Fill the star so that each table's first column is a key: joining a dimension never repeats a play.
+
+    A play matches one catalogue record only, and each user, song, artist and
+    time has one row.
+    """
+    events, songs = wh.read("staging_events"), wh.read("staging_songs")
+    wh.replace("songplays", star.fact_songplays(events, star.one_record_per_song(songs)))
+    for table, rows in {"users": star.dim_users(events), "songs": star.dim_songs(songs), "artists": star.dim_artists(songs), "times": star.dim_times(events)}.items():
+        wh.replace(table, star.one_row_per_key(rows))
+
+
 def build_star(wh: Warehouse, mode: str = "overwrite") -> dict[str, int]:
     """Fill the five star tables from the stored staging tables.
 

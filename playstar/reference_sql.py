@@ -365,7 +365,10 @@ a AS (SELECT DISTINCT userId, CAST(date_trunc('month', ts) AS DATE) AS m FROM ce
 SELECT cohort_month, CAST(datediff('month', cohort_month, m) AS INTEGER) AS months_after, count(*) AS active_users
 FROM a JOIN c USING (userId) WHERE m >= cohort_month GROUP BY 1, 2"""
 
-CHURNED_USERS = _CLEAN + """,
+CHURNED_USERS = """
+WITH r AS (SELECT DISTINCT * EXCLUDE (log_file) FROM play_log WHERE regexp_full_match(userId, '[0-9]+')),
+ce AS (SELECT TRY_CAST(userId AS INTEGER) AS userId, level, page, CAST(epoch_ms(ts) AS TIMESTAMP) AS ts FROM r
+       WHERE ts IS NOT NULL AND TRY_CAST(userId AS INTEGER) IS NOT NULL),
 c AS (SELECT userId, ts, level FROM ce WHERE page = 'Cancellation Confirmation'),
 f AS (SELECT userId, min(ts) AS cancelled_at FROM c GROUP BY userId),
 l AS (SELECT f.userId, f.cancelled_at, max(c.level) AS level FROM f JOIN c ON c.userId = f.userId AND c.ts = f.cancelled_at

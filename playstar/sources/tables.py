@@ -13,6 +13,8 @@ PARSED_CATALOG = "song_catalog"
 RAW_LOG_LINES = "log_lines"
 RAW_SONG_FILES = "song_files"
 LOG_PATHS = "log_paths"
+RESENT_LOG_LINES = "resent_log_lines"
+LATE_SONG_FILES = "late_song_files"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

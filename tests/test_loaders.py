@@ -92,3 +92,14 @@ def test_nested_jsonpaths_rename(spark):
     staged, _ = loaders.load_events(lines, paths)
     row = staged.first()
     assert row.userId == 5 and row.ts.year == 2023
+
+
+def test_no_record_stops_a_load(spark):
+    deep = '{"song": ' + "[" * 900 + "]" * 900 + ', "level": "free"}'
+    texts = ['{"song": "\\ud83d"}', '{"song": "\\ude00\\ud83d"}', '{"song": "\\ud83d\\ude00 \\\\ud83d"}', deep, '{"x": ' + "[" * 200_000, '{"\\udfff": 1}']
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file_path string, line_no bigint, line string")
+    values = {r.line_no: r.song for r in loaders.json_path_values(lines, PATHS).collect()}
+    assert values == {2: "\U0001f600 \\ud83d", 3: "[" * 900 + "]" * 900}
+    staged, quarantine = loaders.load_events(lines, PATHS)
+    assert [r.song for r in staged.collect()] == [values[2]]
+    assert {r.line_no: r.reason for r in quarantine.collect()} == {0: "not_json", 1: "not_json", 3: "bad_value", 4: "not_json", 5: "not_json"}
