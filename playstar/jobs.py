@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 from playstar.config import run_dir
 from playstar.functions import timeparts as tp
-from playstar.operators import activity, approx, artists, charts, graph, keys, loaders, models, pairs, quality, reports, staging, star
+from playstar.operators import (
+    activity, approx, artists, charts, field_rules, graph, keys, loaders, models, pairs, payouts, quality, reports, staging, star,
+)
 from playstar.plans import deliveries, incremental
 from playstar.plans import folders as folder_plan
 from playstar.plans import warehouse as wh_plan
 from playstar.streaming import log_stream
+from playstar.schemas import EVENT_COLUMNS, SONG_COLUMNS
 from playstar.sources.tables import (
+    FIELD_RULES,
     LATE_SONG_FILES,
     LOG_PATHS,
     PARSED_CATALOG,
@@ -508,6 +512,18 @@ def build_keyed_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("songplays")
 
 
+def build_star_by_field_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songplays of a star whose input was mended or rejected by the analysts' rules."""
+    wh = new_warehouse(spark, "ruled-star")
+    rules = read_table(spark, data_dir, FIELD_RULES)
+    for source, target, columns in ((PARSED_LOG, "staging_events", EVENT_COLUMNS), (PARSED_CATALOG, "staging_songs", SONG_COLUMNS)):
+        staged, rejected = field_rules.stage_by_rules(read_table(spark, data_dir, source), columns, field_rules.rules_for(rules, source))
+        wh.replace(target, staged)
+        wh.replace(f"{target}_rejects", rejected)
+    wh_plan.build_star(wh, "overwrite")
+    return wh.read("songplays")
+
+
 def add_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songplays after a catalogue delivery that comes later than the plays of its songs."""
     wh = _stored_star(spark, data_dir, "late-songs")
@@ -554,6 +570,15 @@ def warehouse_from_folders(spark: SparkSession, log_folder: str, song_folder: st
 # ---------------------------------------------------------------- charts and profiles
 
 
+def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    songs = star.one_record_per_song(staged_songs(spark, data_dir))
+    return payouts.artist_payout_shares(star.songplay_rows(staged_events(spark, data_dir), songs))
+
+
+def listener_year_recap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.listener_year_recap(staged_events(spark, data_dir))
+
+
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.weekly_song_chart(_fact(spark, data_dir))
 

@@ -243,3 +243,32 @@ def session_transitions(events: DataFrame) -> DataFrame:
         F.col("prev_artist").alias("from_artist"), F.col("prev_song").alias("from_song"),
         F.col("artist").alias("to_artist"), F.col("song").alias("to_song"),
     )
+
+
+def listener_year_recap(events: DataFrame) -> DataFrame:
+    """Per listener and calendar year: plays, seconds, favourite artist, new artists, longest daily streak and standing.
+
+    ahead_of is the share of the year's other listeners with fewer plays. It
+    comes from a table of play counts, so listeners are never sorted as a whole.
+    """
+    plays = clean_events(events.where(_is_play()))
+    by_artist = plays.groupBy("userId", F.year("ts").alias("year"), "artist").agg(
+        F.count("*").alias("n"), F.sum(F.coalesce("length", F.lit(0).cast("decimal(9,5)"))).alias("seconds"), F.min("ts").alias("first")
+    ).checkpoint()
+    favourite = F.min(F.when(F.col("artist").isNotNull(), F.struct(-F.col("n"), "artist")))["artist"]
+    totals = by_artist.groupBy("userId", "year").agg(F.sum("n").alias("plays"), F.sum("seconds").cast("decimal(19,5)").alias("seconds"), favourite.alias("top_artist"))
+    met = by_artist.where("artist is not null").groupBy("userId", "artist").agg(F.min("year").alias("year"))
+    new = met.groupBy("userId", "year").agg(F.count("*").alias("new_artists"))
+    days = plays.select("userId", F.to_date("ts").alias("day")).distinct().withColumn("year", F.year("day"))
+    in_year = Window.partitionBy("userId", "year").orderBy("day")  # 366 rows at most
+    runs = days.withColumn("run", F.date_sub("day", F.row_number().over(in_year))).groupBy("userId", "year", "run").agg(F.count("*").alias("length"))
+    streaks = runs.groupBy("userId", "year").agg(F.max("length").cast("int").alias("longest_streak"))
+    counts = totals.groupBy("year", "plays").agg(F.count("*").alias("listeners"))
+    by_plays = Window.partitionBy("year").orderBy("plays")
+    fewer = F.coalesce(F.sum("listeners").over(by_plays.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    others = F.sum("listeners").over(Window.partitionBy("year")) - 1
+    standing = counts.select("year", "plays", F.when(others > 0, fewer / others).alias("ahead_of"))
+    joined = totals.join(new, ["userId", "year"], "left").join(streaks, ["userId", "year"]).join(standing, ["year", "plays"])
+    return joined.select(
+        F.col("userId").alias("user_id"), "year", "plays", "seconds", "top_artist", F.coalesce("new_artists", F.lit(0)).alias("new_artists"), "longest_streak", "ahead_of"
+    )

@@ -15,6 +15,7 @@ RAW_SONG_FILES = "song_files"
 LOG_PATHS = "log_paths"
 RESENT_LOG_LINES = "resent_log_lines"
 LATE_SONG_FILES = "late_song_files"
+FIELD_RULES = "field_rules"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
