@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,15 +88,21 @@ def near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     places = firsts.join(suspects, "hash", "left_semi").groupBy(F.col("first.doc_id").alias("at_doc")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "hash")).alias("lines"))
     places = stored(places, "suspect-lines")  # the texts are shuffled apart from the halves
     found = stored(variants(docs.join(places, F.col("doc_id").eqNullSafe(F.col("at_doc")))).dropDuplicates(["hash"]), "line-variants")
-    found = found.join(firsts.select("hash", "first"), "hash")
-    each = found.select("hash", "first", F.posexplode("variants").alias("removed_at", "variant"))
+    # Each line itself stands beside its variants; all that share a text meet in one shuffle of hashes.
+    each = found.select("hash", F.posexplode("variants").alias("removed_at", "variant")).unionAll(found.select("hash", F.lit(-1), "hash")).repartition("variant")
+    alike = Window.partitionBy("variant", "removed_at")
+    whole = F.max(F.when(F.col("removed_at") < 0, F.col("hash"))).over(Window.partitionBy("variant"))
+    met = each.select("*", F.min("hash").over(alike).alias("low"), F.max("hash").over(alike).alias("high")).withColumn("whole", whole)
+    met = stored(met.where("removed_at >= 0 and (low != high or whole is not null)"), "met-lines")
+    order = firsts.select("hash", "first")
+    met = met.join(order, "hash")
     # Lines that lose a character at the same place differ in that character alone: each is one edit from the earliest.
-    earliest = each.groupBy("variant", "removed_at").agg(F.min(F.struct("first", "hash")).alias("e"), F.max("hash").alias("high"), F.min("hash").alias("low")).where("low != high")
-    changed = each.join(earliest, ["variant", "removed_at"]).where("hash != e.hash").select(F.col("hash").alias("later"), F.col("e.hash").alias("earlier"))
+    earliest = met.where("low != high").groupBy("variant", "removed_at").agg(F.min(F.struct("first", "hash")).alias("e"))
+    changed = met.join(earliest, ["variant", "removed_at"]).where("hash != e.hash").select(F.col("hash").alias("later"), F.col("e.hash").alias("earlier"))
     # A variant that is itself a line: one character more or less.
-    whole = found.select(F.col("hash").alias("variant"), F.col("first").alias("whole_first"))
+    longer = met.join(order.toDF("whole", "whole_first"), "whole")
     after = F.col("first") > F.col("whole_first")
-    longer = each.join(whole, "variant").select(F.when(after, F.col("hash")).otherwise(F.col("variant")).alias("later"), F.when(after, F.col("variant")).otherwise(F.col("hash")).alias("earlier"))
+    longer = longer.select(F.when(after, F.col("hash")).otherwise(F.col("whole")).alias("later"), F.when(after, F.col("whole")).otherwise(F.col("hash")).alias("earlier"))
     contents = found.select("hash", "content")
     pairs = changed.unionByName(longer).distinct()
     pairs = pairs.join(contents.toDF("later", "later_content"), "later").join(contents.toDF("earlier", "earlier_content"), "earlier")
