@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from playstar.config import run_dir
 from playstar.functions import timeparts as tp
 from playstar.operators import (
-    activity, approx, artists, charts, field_rules, graph, keys, loaders, models, pairs, payouts, quality, reports, staging, star,
+    activity, approx, artists, charts, field_rules, graph, keys, loaders, models, pairs, payouts, publishing, quality, reports,
+    staging, star,
 )
-from playstar.plans import deliveries, incremental
+from playstar.plans import deliveries, incremental, packing, releases
 from playstar.plans import folders as folder_plan
 from playstar.plans import warehouse as wh_plan
 from playstar.streaming import log_stream
@@ -542,6 +543,18 @@ def replace_resent_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("songplays")
 
 
+def nightly_warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songplays after a night's log and catalogue deliveries, which readers see in all tables at once."""
+    store = releases.Releases(spark, run_dir(spark, "nightly"))
+    events, _ = staging.stage_events(read_table(spark, data_dir, PARSED_LOG), keep=["log_file"])
+    releases.first_release(store, events, staged_songs(spark, data_dir))
+    lines = read_table(spark, data_dir, RAW_LOG_LINES).unionByName(read_table(spark, data_dir, RESENT_LOG_LINES))
+    files = read_table(spark, data_dir, RAW_SONG_FILES).unionByName(read_table(spark, data_dir, LATE_SONG_FILES))
+    releases.apply_deliveries(store, "night-1", lines, _log_paths(spark, data_dir), files)
+    store.remove_replaced()
+    return store.tables()["songplays"]
+
+
 def erase_cancelled_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows deleted and left per table after the listeners who cancelled were erased."""
     wh = _stored_star(spark, data_dir, "erase-listeners")
@@ -567,6 +580,29 @@ def warehouse_from_folders(spark: SparkSession, log_folder: str, song_folder: st
     return wh.read("songplays")
 
 
+def publish_anonymous_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of plays for outside readers, as published."""
+    wh = new_warehouse(spark, "published")
+    plays = _fact(spark, data_dir).checkpoint()
+    wh.replace("anonymous_plays", publishing.anonymous_plays(plays, activity.current_users(staged_events(spark, data_dir))))
+    return wh.read("anonymous_plays")
+
+
+def pack_song_files(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Every small catalogue file of some deliveries (a folder each), read back from the packed files that hold it.
+
+    Staging songs are loaded from the packed files too, bad files to a quarantine.
+    """
+    wh = new_warehouse(spark, "packed-songs")
+    packed = packing.PackedFiles(spark, f"{wh.root}/packed")
+    for delivery, folder in enumerate(folders, 1):
+        packed.pack(folder, delivery)
+    songs, bad = loaders.load_songs(packed.read(), reuse=True)
+    wh.replace("staging_songs", songs)
+    wh.replace("song_quarantine", bad)
+    return packed.read()
+
+
 # ---------------------------------------------------------------- charts and profiles
 
 
@@ -665,6 +701,10 @@ def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.recommend_songs(_fact(spark, data_dir), k=10)
 
 
+def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.evaluate_recommendations(_fact(spark, data_dir))
+
+
 def listener_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.listener_segments(staged_events(spark, data_dir))
 

@@ -3,7 +3,7 @@
 A batch is written into its own new folder; Spark's job commit leaves a
 ``_SUCCESS`` marker only when every file is in place. Readers take committed
 folders only, so a crash mid-write leaves nothing visible, and writing a batch
-whose id is already committed is skipped. Nothing is ever deleted.
+whose id is already committed is skipped.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ class BatchFolders:
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def path_of(self, folder: str) -> str:
+        """A folder's absolute path without scheme and host."""
+        return self._fs.makeQualified(self._path(folder)).toUri().getPath()
+
     def committed(self) -> dict[int, str]:
         """Batch id to its committed folder (the first committed attempt)."""
         base = self._path(self.root)
@@ -39,13 +43,17 @@ class BatchFolders:
                 out.setdefault(batch_id, folder)
         return out
 
-    def write_once(self, df: DataFrame, batch_id: int) -> bool:
+    def write_once(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> bool:
         """Write df as batch `batch_id` unless that batch is committed already. Returns True if written."""
         if batch_id in self.committed():
             return False
-        df.write.parquet(f"{self.root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+        df.write.parquet(f"{self.root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}", partitionBy=partition_by)
         return True
 
+    def delete(self, folder: str) -> None:
+        """Delete a folder that the caller wrote."""
+        self._fs.delete(self._path(folder), True)
+
     def read(self, schema: str) -> DataFrame:
         folders = list(self.committed().values())
         if not folders:
