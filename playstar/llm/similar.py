@@ -24,6 +24,8 @@ from playstar.llm.texts import RollingHash, arrow_batches, mixed, stored, text_s
 
 #: Counters of the frequency table, and the parts in which tasks pass it on.
 COUNTERS, PARTS = 1 << 20, 16
+#: Bits of the map that tells which sets are worth a shuffle.
+MARKS = 1 << 26
 ORDERS = (11, 23, 37)
 #: Sets that share a member in up to so many documents are all paired; larger groups go a longer way round.
 SMALL_GROUP = 8
@@ -180,27 +182,65 @@ def unpacked(members: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
-def sets_of(docs: DataFrame, width: int) -> DataFrame:
-    """(set, members) for each distinct set that is not empty, members packed.
+def marked(names: DataFrame) -> np.ndarray:
+    """A bitmap with the bit (set modulo MARKS) on for each of names(set). The driver gets one bitmap, whatever the number of names."""
+    place = F.pmod("set", F.lit(MARKS)) + 1  # Spark's bitmaps count from one
+    parts = names.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    table = np.zeros((MARKS >> 15, 1 << 12), np.uint8)
+    for r in parts.toLocalIterator():
+        table[r["part"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    return table.ravel()
 
-    Rows lie partitioned by set. Joins on it need no further shuffle, so the
-    sets, which take as much room as the texts, are written once.
+
+def distinct_sets(batches: Iterator[pa.RecordBatch], width: int, marks: np.ndarray) -> Iterator[dict[int, np.ndarray]]:
+    """The marked sets of each slice of texts by name, without those that the task had before."""
+    hashes, seen = RollingHash(), set()
+    for _, texts in text_slices(batches):
+        own = {signature(s): s for t in texts if len(s := shingles(hashes, t, width))}
+        own = {name: s for name, s in own.items() if name not in seen and marks[name % MARKS >> 3] >> (name % 8) & 1}
+        if len(seen) > 500_000:
+            seen.clear()  # later copies only repeat rows
+        seen.update(own)
+        yield own
+
+
+def sets_of(docs: DataFrame, width: int, names: DataFrame) -> DataFrame:
+    """(set, members) for each distinct set of names(set), members packed, and for a few other sets.
+
+    Sets take as much room as the texts. Most have no candidate partner; a bitmap
+    of the names keeps these from being shuffled. It never misses a name.
+    Rows lie partitioned by set, so joins on it need no further shuffle.
     """
+    marks = marked(names)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        hashes, seen = RollingHash(), set()
-        for _, texts in text_slices(batches):
-            own = {signature(s): s for t in texts if len(s := shingles(hashes, t, width))}
-            new = [name for name in own if name not in seen]
-            if len(seen) > 500_000:
-                seen.clear()  # later copies only repeat rows
-            seen.update(new)
-            yield {"set": new, "members": [packed(own[name]) for name in new]}
+        for own in distinct_sets(batches, width, marks):
+            yield {"set": list(own), "members": [packed(s) for s in own.values()]}
 
     rows = arrow_batches(docs.select(F.col("text").cast("string").alias("text")), work, T.StructType.fromDDL("set long, members binary"))
     return rows.dropDuplicates(["set"])
 
 
+def partnered(docs: DataFrame, width: int, apart: DataFrame, percent: int) -> DataFrame:
+    """apart(set, size, part) without the sets that have more members of their own than a link allows.
+
+    Every second member, by hash, is enough to tell for most sets, so no more are
+    counted. Sets that stay are looked at in full later.
+    """
+    marks = marked(apart)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for own in distinct_sets(batches, width, marks):
+            some = [s[s & np.uint64(1) == 0].view(np.int64) for s in own.values()]
+            yield {"member": np.concatenate([np.zeros(0, np.int64), *some]), "set": np.repeat(np.array(list(own), np.int64), [len(s) for s in some])}
+
+    rows = arrow_batches(docs.select(F.col("text").cast("string").alias("text")), work, T.StructType.fromDDL("member long, set long"))
+    single = rows.groupBy("member").agg(F.min("set").alias("of"), F.max("set").alias("last")).where("of = last")
+    own = single.groupBy("of").agg(F.count("*").alias("own"))
+    allowed = F.expr(f"size - ceil({percent} * size / 100)")
+    return apart.join(own, F.col("set") == F.col("of"), "left").where(F.coalesce("own", F.lit(0)) <= allowed).select("set", "size", "part")
+
+
 def verified(pairs: DataFrame, sets: DataFrame, prefixes: Prefixes, percent: int) -> DataFrame:
     """The pairs that share a prefix member under every order and whose sets overlap by `percent` of their union."""
     left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
@@ -266,14 +306,15 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     candidates = stored(paired(postings(docs, prefixes, width).repartition("member").sortWithinPartitions("member", F.xxhash64("member", "set")), percent), "set-candidates")
     pairs = candidates.where("b is not null").select("a", "b").distinct()
     crowded = candidates.where("b is null").select("member", F.col("a").alias("set"), "size")
-    sets = sets_of(docs, width)
+    sets = sets_of(docs, width, pairs.select(F.explode(F.array("a", "b")).alias("set")))
     links = stored(verified(pairs, sets, prefixes, percent), "set-links")
     parts = connected(links)
     # Sets of a large group that are still apart are compared with each other; members of one part need not be.
     placed = crowded.join(parts, F.col("set") == F.col("node"), "left").select("member", "set", "size", F.coalesce("part", "set").alias("part"))
     apart = stored(placed.join(divided(placed), "member", "left_semi").select("set", "size", "part").distinct(), "sets-apart")
     if not apart.isEmpty():
-        sets = stored(sets.join(apart, "set", "left_semi"), "sets-apart-members")
+        apart = stored(partnered(docs, width, apart, percent), "sets-apart")
+        sets = stored(sets_of(docs, width, apart).join(apart, "set", "left_semi"), "sets-apart-members")
         ranked = stored(rarest(sets, apart, percent), "rarest-members")
         # A pair's first common member stands early in both sets, the earlier the larger the smaller one is.
         least = ranked.groupBy("member").agg(F.min("size").alias("least"))
