@@ -29,6 +29,8 @@ MARKS = 1 << 26
 ORDERS = (11, 23, 37)
 #: Sets that share a member in up to so many documents are all paired; larger groups go a longer way round.
 SMALL_GROUP = 8
+#: One in so many members makes pairs in its large group. Near copies share dozens, so a few already connect them.
+FEW = 8
 
 
 def shingles(hashes: RollingHash, text: bytes | None, width: int) -> np.ndarray:
@@ -124,7 +126,7 @@ def paired(sorted_postings: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs (a, b) from postings sorted by member, with members of larger groups as rows (member, a, size).
 
     In a group of up to SMALL_GROUP sets each meets each. In a larger group,
-    sets meet the group's first one and the next one, for half of the
+    sets meet the group's first one and the next one, for one in FEW of the
     members only. The order within a group is another for each member, so a large
     family of near copies grows together; what is missed is found from the rows.
     Only the last few rows are carried from batch to batch.
@@ -157,7 +159,7 @@ def paired(sorted_postings: DataFrame, percent: int) -> DataFrame:
         if head is not None:
             old = member == head[0]
             large, center, center_size = large | old, np.where(old, head[1], center), np.where(old, head[2], center_size)
-        some = large & (mixed(member.view(np.uint64), 3) % np.uint64(2) == 0)
+        some = large & (mixed(member.view(np.uint64), 3) % np.uint64(FEW) == 0)
         pairs = [(center, name, center_size, size, some)]
         for step in range(1, SMALL_GROUP):
             near = some[step:] | ~large[step:] if step == 1 else ~large[step:]
