@@ -69,26 +69,28 @@ def count(text: bytes | None) -> tuple:
 
 
 def distances(p: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (0 to 1) of each row of p from a reference distribution."""
+    """Jensen-Shannon distance (0 to 1) of each row of p from the same row of reference."""
     middle = (p + reference) / 2
     log = np.log2(np.maximum(middle, 1e-30))
 
     def half(q: np.ndarray) -> np.ndarray:
         return (q * (np.log2(np.maximum(q, 1e-30)) - log)).sum(1) / 2
 
-    return np.sqrt(np.clip(half(p) + half(np.broadcast_to(reference, p.shape)), 0, 1))
+    return np.sqrt(np.clip(half(p) + half(reference), 0, 1))
 
 
-def judge_texts(docs: DataFrame, least_words: int = 50, most_repeated: int = 50, guard_words: int = 80, most_class_distance: float = 0.2, most_word_distance: float = 0.5) -> DataFrame:
+def judge_texts(docs: DataFrame, least_words: int = 50, most_repeated: int = 50, guard_words: int = 80, most_class_distance: float = 0.2, most_word_distance: float = 0.95, least_common: float = 0.05) -> DataFrame:
     """Counts and verdict for each row of docs(doc_id, text, lang).
 
     Returns doc_id, the counts, base_failed (fewer than least_words words, or
     over most_repeated percent of them in repeated windows), class_distance and
-    word_distance (from the nearest language) and kept. Texts under guard_words
-    words are kept unless base_failed. References are averages over all texts of
+    word_distance (from the text's language) and kept. A word_distance of 1 is
+    that of a text without any common word; it is 0 in languages whose texts have
+    a smaller share of the listed words than least_common. Texts under
+    guard_words words are kept unless base_failed. References are averages over all texts of
     a language that pass the base rules; with none, the distances are 0. A NULL
-    text counts as empty, a NULL language gives no reference, repeated rows are
-    judged alike.
+    text counts as empty, texts with a NULL language are held against each
+    other, repeated rows are judged alike.
     """
 
     def compute(texts: list) -> dict:
@@ -98,22 +100,28 @@ def judge_texts(docs: DataFrame, least_words: int = 50, most_repeated: int = 50,
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     rows = stored(map_texts(docs, ["doc_id", "lang"], compute, COUNTS).withColumn("base_failed", failed), "rule-counts")
     sizes = {"classes": 9, "common": len(WORDS) + 1}
-    means = [F.avg(F.col(c)[i]).alias(f"{c}{i}") for c, n in sizes.items() for i in range(n)]
-    # A row per language code; codes are few, and rare ones are mostly mistakes.
-    languages = rows.where(~F.col("base_failed") & F.col("lang").isNotNull()).groupBy("lang").agg(F.count("*").alias("texts"), *means).orderBy(F.desc("texts"), "lang").limit(1000).collect()
-    references = [[np.array([r[f"{c}{i}"] for i in range(n)]) for c, n in sizes.items()] for r in languages]
+    means = [F.array(*[F.avg(F.col(c)[i]) for i in range(n)]).alias(f"usual_{c}") for c, n in sizes.items()]
+    references = rows.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of")).agg(*means)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            both = np.zeros((2, batch.num_rows))
-            if references and batch.num_rows:
-                x = [np.array(batch.column(c).to_pylist(), float) for c in sizes]
-                each = np.array([[distances(p, q) for p, q in zip(x, r, strict=True)] for r in references])
-                both = np.take_along_axis(each, each.sum(1).argmin(0)[None, None], 0)[0]  # of the nearest language
-            given = {c: batch.column(c) for c in batch.schema.names if c not in sizes}
-            yield given | {"class_distance": both[0], "word_distance": both[1]}
+            known = np.flatnonzero(batch.column("usual_classes").is_valid().to_numpy(zero_copy_only=False))
+            given = {c: batch.column(c) for c in kept_columns}
+            for c, name in zip(sizes, ("class_distance", "word_distance"), strict=True):
+                given[name] = np.zeros(batch.num_rows)
+                if len(known):
+                    p, q = (np.array(batch.column(x).take(pa.array(known)).to_pylist(), float) for x in (c, f"usual_{c}"))
+                    far = distances(p, q)
+                    if c == "common":  # 1 for a text with none of the words
+                        none = np.zeros_like(q)
+                        none[:, -1] = 1
+                        used = q[:, -1] <= 1 - least_common
+                        far = np.where(used, far / np.where(used, distances(none, q), 1), 0)
+                    given[name][known] = far
+            yield given
 
     kept_columns = [c for c in rows.columns if c not in ("classes", "common", "lang")]
     schema = T.StructType([rows.schema[c] for c in kept_columns]).add("class_distance", "double").add("word_distance", "double")
     strange = (F.col("n_words") >= guard_words) & ((F.col("class_distance") > most_class_distance) | (F.col("word_distance") > most_word_distance))
-    return arrow_batches(rows.drop("lang"), judge, schema).withColumn("kept", ~F.col("base_failed") & ~strange)
+    compared = rows.join(references, F.col("lang").eqNullSafe(F.col("of")), "left").drop("lang", "of")
+    return arrow_batches(compared, judge, schema).withColumn("kept", ~F.col("base_failed") & ~strange)
