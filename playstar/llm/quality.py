@@ -21,7 +21,7 @@ from playstar.llm.texts import arrow_batches, map_texts, stored
 SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
 STATISTICS = [
     "words", "word_length", "upper", "digits", "symbols", "exclamations", "stops", "other_marks",
-    "distinct_words", "distinct_lines", "line_length", "spaces", "symbol_words", "distinct_pairs",
+    "distinct_words", "distinct_lines", "line_length", "spaces", "distinct_pairs",
 ]
 
 
@@ -51,7 +51,6 @@ def document_statistics(text: bytes | None) -> list[float]:
         _odds(len(set(lines)), max(len(lines), 1)),
         float(np.log1p(n / max(len(lines), 1))),
         _odds(spaces, size),
-        _odds(text.count(b"| ") + text.count(b"!! "), n + text.count(b"| ") + text.count(b"!! ")),
         float(np.log1p(pairs) - np.log1p(max(n - 1, 0))),
     ]
 
