@@ -112,11 +112,12 @@ def train(bags: list[tuple[int, list[list[str]]]], vocabulary: int = 3000, least
     return NoisyOr({w: float(theta[i]) for w, i in chosen.items() if abs(theta[i]) > 1e-3}, float(theta[-1]))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 5000, above: float = 0.5, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 5000, longest: int = 50_000, above: float = 0.5, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The kept columns, score and offending for each row of docs(doc_id, text), learnt from labels(doc_id, label).
 
     The model is fitted on at most `sample` labelled documents, chosen by a hash
-    of doc_id; every document is scored whole. offending lists the sentences
+    of doc_id, less those over `longest` characters, which bounds what the driver
+    holds; every document is scored whole. offending lists the sentences
     whose own score reaches `above`, as (start, end, score) in characters. A
     NULL or empty text has no sentence and scores 0. Labels other than 0 and 1
     are passed over. If all labels agree, so do all scores. Repeated rows and
@@ -124,7 +125,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 5000, above
     """
     known = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("of")).agg(F.max("label").cast("int").alias("label"))
     chosen = known.orderBy(F.xxhash64("of"), "of").limit(sample)  # bounded, so it can be sent to all tasks
-    rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("of"))
+    rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("of")).where(F.coalesce(F.length("text"), F.lit(0)) <= longest)
     bags = map_texts(rows, ["label"], lambda texts: {"bag": [[w for _, _, w in sentences(t.decode())] if t else [] for t in texts]}, "bag array<array<string>>")
     same: dict[str, str] = {}  # one copy of each word, so the sample stays small on the driver
     model = train([(r["label"], [[same.setdefault(w, w) for w in words] for words in r["bag"]]) for r in bags.toLocalIterator()])
