@@ -16,6 +16,9 @@ from playstar.functions import timeparts as tp
 from playstar.operators.keys import with_dense_id
 from playstar.schemas import SONGPLAY_KEY
 
+# Plays of one title and artist name that are joined with the catalogue in one part.
+PLAYS_PER_PART = 250_000
+
 MATCH_COLUMNS = [
     "ts", "userId", "sessionId", "itemInSession", "level", "song", "artist",
     "song_id", "artist_id", "duration",
@@ -36,13 +39,32 @@ def match_events_to_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
     return e.join(s, ["song", "artist"]).select(*MATCH_COLUMNS)
 
 
+def in_parts(events: DataFrame, songs: DataFrame, most: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on song and artist with a further join column `part`.
+
+    A song with more than `most` events (default PLAYS_PER_PART) is dealt into
+    parts of about that size, and its catalogue records are repeated in each of
+    them, so no task holds all plays of a hit. Other songs have one part.
+    """
+    most = most or PLAYS_PER_PART
+    hashed = F.xxhash64("song", "artist")
+    # One row for each hit, so never more than the number of events / `most`.
+    hits = events.groupBy(hashed.alias("hashed")).agg(F.ceil(F.count("*") / most).cast("int").alias("parts")).where(F.col("parts") > 1)
+    e = events.withColumn("hashed", hashed).join(F.broadcast(hits), "hashed", "left")
+    s = songs.withColumn("hashed", hashed).join(F.broadcast(hits), "hashed", "left")
+    part = F.coalesce(F.pmod(F.xxhash64(*events.columns), F.col("parts")).cast("int"), F.lit(0))
+    every = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+    return e.select(*events.columns, part.alias("part")), s.select(*songs.columns, every.alias("part"))
+
+
 def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Distinct eight-column songplay rows, before ids are assigned.
 
     Both sides are reduced before the join: events to distinct tuples of the
     columns the fact keeps plus the two join keys, the catalogue to distinct
     (title, artist name, song id, artist id). Near copies of an event (only
-    itemInSession differs) therefore collapse before they are shuffled.
+    itemInSession differs) therefore collapse before they are shuffled. The
+    plays of a hit are joined in parts (see ``in_parts``).
     """
     e = (
         events.where(F.col("song").isNotNull() & F.col("artist").isNotNull())
@@ -58,7 +80,8 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
         .select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), "song_id", "artist_id")
         .distinct()
     )
-    return e.join(s, ["song", "artist"]).select(*SONGPLAY_KEY).distinct()
+    e, s = in_parts(e, s)
+    return e.join(s, ["song", "artist", "part"]).select(*SONGPLAY_KEY).distinct()
 
 
 def fact_songplays(events: DataFrame, songs: DataFrame, start: int = 0) -> DataFrame:
