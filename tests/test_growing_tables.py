@@ -6,10 +6,11 @@ All rows are made up for these tests.
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from playstar.operators import star
+from playstar.operators import models, star
 
 
 def test_plays_of_a_hit_are_joined_in_parts(spark):
@@ -21,3 +22,10 @@ def test_plays_of_a_hit_are_joined_in_parts(spark):
     plain = events.join(songs, ["song", "artist"])
     got = e.join(s, ["song", "artist", "part"]).select(plain.columns)
     assert got.count() == plain.count() == 1900 and got.exceptAll(plain).isEmpty()
+
+
+def test_a_moment_labels_each_month_start_within_thirty_days(spark):
+    times = [datetime(2023, 2, 1), datetime(2023, 3, 2, 23), datetime(2023, 3, 3), datetime(2023, 5, 30, 23), datetime(2023, 5, 31), datetime(2024, 3, 1, 12)]
+    moments = spark.createDataFrame([*enumerate(times), (0, times[0])], "user_id int, ts timestamp_ntz")
+    got = sorted((r.user_id, str(r.snapshot)) for r in models._labels(moments).collect())
+    assert got == [(0, "2023-02-01"), (1, "2023-02-01"), (1, "2023-03-01"), (2, "2023-03-01"), (3, "2023-05-01"), (5, "2024-02-01"), (5, "2024-03-01")]
