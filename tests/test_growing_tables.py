@@ -11,6 +11,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from playstar.operators import models, star
+from playstar.plans import incremental
+from playstar.schemas import EVENT_NAMES
 
 
 def test_plays_of_a_hit_are_joined_in_parts(spark):
@@ -29,3 +31,11 @@ def test_a_moment_labels_each_month_start_within_thirty_days(spark):
     moments = spark.createDataFrame([*enumerate(times), (0, times[0])], "user_id int, ts timestamp_ntz")
     got = sorted((r.user_id, str(r.snapshot)) for r in models._labels(moments).collect())
     assert got == [(0, "2023-02-01"), (1, "2023-02-01"), (1, "2023-03-01"), (2, "2023-03-01"), (3, "2023-05-01"), (5, "2024-02-01"), (5, "2024-03-01")]
+
+
+def test_batches_stay_few_when_many_files_wait(spark, tmp_path):
+    lines = spark.range(40).select(F.concat(F.lit("f"), "id").alias("file_path"), F.lit(1).cast("bigint").alias("line_no"), F.format_string('{"userId": %d}', "id").alias("line"))
+    load = incremental.ResumableEventLoad(spark, str(tmp_path / "load"), files_per_batch=2)
+    paths = [f"$['{n}']" for n in EVENT_NAMES]
+    assert (load.run(lines, paths, max_batches=1), load.run(lines, paths), load.run(lines, paths)) == (1, 5, 0)
+    assert sorted(r.userId for r in load.staged().collect()) == list(range(40))
