@@ -7,6 +7,7 @@ Checks that compare plays with the catalogue first count plays per
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -156,25 +157,24 @@ def song_id_conflicts(catalog: DataFrame) -> DataFrame:
 
 
 def orphan_fact_keys(songplays: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame, times: DataFrame) -> DataFrame:
-    """Per dimension, fact rows whose non-NULL key has no equal key in it (all four rows always present)."""
+    """Per dimension, fact rows whose non-NULL key has no equal key in it (all four rows always present).
+
+    All four keys are counted in one pass over the fact, as text beside their
+    dimension's name, so the fact is built once.
+    """
     checks = [
         ("users", "user_id", users),
         ("songs", "song_id", songs),
         ("artists", "artist_id", artists),
         ("times", "start_time", times),
     ]
-    parts = []
-    for name, key, dim in checks:
-        keys = dim.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
-        facts = songplays.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-        orphans = facts.join(keys, facts[key] == keys["__k"], "left_anti")
-        parts.append(orphans.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("orphans")).select(
-            F.lit(name).alias("dimension"), "orphans"
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    used = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(key).cast("string").alias("key")) for name, key, _ in checks])
+    plays = songplays.select(F.inline(used)).where("key is not null").groupBy("dimension", "key").agg(F.count("*").alias("plays"))
+    known = [dim.select(F.lit(name).alias("dimension"), F.col(key).cast("string").alias("key")) for name, key, dim in checks]
+    known = reduce(DataFrame.unionByName, known).where("key is not null").distinct()
+    orphans = plays.join(known, ["dimension", "key"], "left_anti").groupBy("dimension").agg(F.sum("plays").alias("orphans"))
+    names = songplays.sparkSession.createDataFrame([(name,) for name, _, _ in checks], "dimension string")
+    return names.join(orphans, "dimension", "left").select("dimension", F.coalesce("orphans", F.lit(0)).cast("bigint").alias("orphans"))
 
 
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from playstar.operators import models, star
+from playstar.operators import models, quality, star
 from playstar.plans import incremental
 from playstar.schemas import EVENT_NAMES
 
@@ -33,6 +33,17 @@ def test_a_moment_labels_each_month_start_within_thirty_days(spark):
     assert got == [(0, "2023-02-01"), (1, "2023-02-01"), (1, "2023-03-01"), (2, "2023-03-01"), (3, "2023-05-01"), (5, "2024-02-01"), (5, "2024-03-01")]
 
 
+def test_key_checks_read_the_fact_once(spark):
+    time = F.lit("2024-01-01").cast("timestamp_ntz")
+    n = F.col("id")
+    plays = spark.range(1234).select((n % 3).cast("int").alias("user_id"), F.when(n > 0, "S").alias("song_id"), F.lit("A").alias("artist_id"), time.alias("start_time"))
+    users, songs = spark.createDataFrame([(0,), (None,)], "user_id int"), spark.createDataFrame([("T",)], "song_id string")
+    artists, times = spark.createDataFrame([("A",)], "artist_id string"), spark.range(1).select(time.alias("start_time"))
+    orphans = quality.orphan_fact_keys(plays, users, songs, artists, times)
+    assert orphans._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 1234") == 1
+    assert {r.dimension: r.orphans for r in orphans.collect()} == {"users": 822, "songs": 1233, "artists": 0, "times": 0}
+
+
 def test_batches_stay_few_when_many_files_wait(spark, tmp_path):
     lines = spark.range(40).select(F.concat(F.lit("f"), "id").alias("file_path"), F.lit(1).cast("bigint").alias("line_no"), F.format_string('{"userId": %d}', "id").alias("line"))
     load = incremental.ResumableEventLoad(spark, str(tmp_path / "load"), files_per_batch=2)
