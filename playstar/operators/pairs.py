@@ -10,12 +10,19 @@ its n²/2 pairs over (n / block_size)² / 2 tasks' worth of keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstar.operators.keys import top_k_per_group
+from playstar.operators.keys import with_position
 
 BLOCK_SIZE = 256
+# Artists and their listeners are compared in blocks of about this many (artist, listener) entries, which one task holds twice.
+BLOCK_ENTRIES = 4_000_000
+CHUNK_ENTRIES = 50_000
+MIN_BLOCKS = 8
 
 
 def pair_counts(df: DataFrame, group: list[str], item: str, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -55,20 +62,74 @@ def song_cooccurrence(songplays: DataFrame, min_sessions: int = 2) -> DataFrame:
     )
 
 
-def artist_similarity(songplays: DataFrame, k: int = 5) -> DataFrame:
-    """Each artist's k artists with the largest Jaccard overlap of listener sets; ties to the smaller id."""
+def artist_similarity(songplays: DataFrame, k: int = 5, block_entries: int = BLOCK_ENTRIES) -> DataFrame:
+    """Each artist's k artists with the largest Jaccard overlap of listener sets; ties to the smaller id.
+
+    Artists are dealt into blocks. One task compares all artists of a block with
+    all of another (see ``closest_in_block``), so pairs of artists are counted in
+    memory and only each artist's k best of a block are shuffled.
+    """
     plays = songplays.where(F.col("user_id").isNotNull() & F.col("artist_id").isNotNull())
-    listeners = plays.select("artist_id", "user_id").distinct()
-    sizes = listeners.groupBy("artist_id").agg(F.count(F.lit(1)).alias("__n"))
-    shared = pair_counts(listeners, ["user_id"], "artist_id")
-    sa = sizes.select(F.col("artist_id").alias("item_a"), F.col("__n").alias("__na"))
-    sb = sizes.select(F.col("artist_id").alias("item_b"), F.col("__n").alias("__nb"))
-    scored = shared.join(sa, "item_a").join(sb, "item_b").withColumn(
-        "jaccard", (F.col("groups") / (F.col("__na") + F.col("__nb") - F.col("groups"))).cast("double")
-    )
-    both = scored.select(F.col("item_a").alias("artist_id"), F.col("item_b").alias("similar_artist_id"), "jaccard").unionByName(
-        scored.select(F.col("item_b").alias("artist_id"), F.col("item_a").alias("similar_artist_id"), "jaccard")
-    )
-    order = [F.col("jaccard").desc(), F.col("similar_artist_id").asc()]
-    top = top_k_per_group(both, ["artist_id"], order, k, "rank", "similar_artist_id")
-    return top.select("artist_id", "rank", "similar_artist_id", "jaccard")
+    listeners = plays.select("artist_id", "user_id").distinct().checkpoint()
+    # Numbered in the order of their ids, as ties go to the smaller one.
+    ids = with_position(listeners.select("artist_id").distinct(), "artist", [F.col("artist_id")]).checkpoint()
+    blocks = max(MIN_BLOCKS, -(-listeners.count() // block_entries))
+    packed = F.shiftleft(F.col("user_id").cast("long"), 32).bitwiseOR(F.col("artist"))
+    chunk = F.pmod(F.xxhash64("user_id"), F.lit(max(1, block_entries // CHUNK_ENTRIES)))
+    entries = listeners.join(ids, "artist_id").groupBy((F.col("artist") % blocks).alias("block"), chunk.alias("chunk"))
+    chunks = entries.agg(F.collect_list(packed).alias("entries")).checkpoint()
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = chunks.select(F.col("block").alias("i"), every.alias("j"), F.lit(True).alias("is_left"), "entries")
+    right = chunks.select(every.alias("i"), F.col("block").alias("j"), F.lit(False).alias("is_left"), "entries")
+
+    def closest(cell: pa.Table) -> pa.Table:
+        def side(is_left: bool) -> np.ndarray:
+            rows = cell.filter(pc.equal(cell["is_left"], is_left))
+            return pc.list_flatten(rows["entries"]).to_numpy()
+
+        return pa.table(dict(zip(("artist", "similar", "jaccard"), closest_in_block(side(True), side(False), k))))
+
+    near = left.unionByName(right).groupBy("i", "j").applyInArrow(closest, "artist long, similar long, jaccard double")
+    best = Window.partitionBy("artist").orderBy(F.col("jaccard").desc(), "similar")  # k rows of each block
+    top = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    similar = ids.select(F.col("artist").alias("similar"), F.col("artist_id").alias("similar_artist_id"))
+    return top.join(ids, "artist").join(similar, "similar").select("artist_id", "rank", "similar_artist_id", "jaccard")
+
+
+def closest_in_block(left: np.ndarray, right: np.ndarray, k: int, cells: int = 1 << 22) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(artist, similar artist, Jaccard overlap): for each artist in `left`, the k closest in `right` that share a listener.
+
+    Both hold one number for each artist and listener, listener * 2**32 + artist,
+    and all listeners of their artists. About `cells` pairs are held at a time.
+    """
+    low = (1 << 32) - 1
+    left, right = left[np.argsort(left & low, kind="stable")], np.sort(right)
+    artists, starts, sizes = np.unique(left & low, return_index=True, return_counts=True)
+    others, column, other_sizes = np.unique(right & low, return_inverse=True, return_counts=True)
+    # The entries of a listener stand together in `right`.
+    first = np.searchsorted(right, left & ~low)
+    shared = np.searchsorted(right, left | low, side="right") - first
+    before = np.concatenate([[0], np.cumsum(shared)])
+    row = np.repeat(np.arange(len(artists)), sizes)
+    found = []
+    height = max(1, cells // max(1, len(others)))
+    for top in range(0, len(artists), height):
+        rows = min(height, len(artists) - top)
+        common = np.zeros(rows * len(others), np.int64)
+        at, end = starts[top], starts[top] + sizes[top:top + rows].sum()
+        while at < end:
+            to = min(end, max(at + 1, np.searchsorted(before, before[at] + cells, side="right") - 1))
+            n = shared[at:to]
+            place = np.arange(n.sum()) + np.repeat(first[at:to] - (before[at:to] - before[at]), n)
+            common += np.bincount(np.repeat(row[at:to] - top, n) * len(others) + column[place], minlength=len(common))
+            at = to
+        common = common.reshape(rows, len(others))
+        score = common / (sizes[top:top + rows, None] + other_sizes - common)
+        score[artists[top:top + rows, None] == others] = 0
+        for _ in range(min(k, len(others))):
+            best = score.argmax(axis=1)  # the first of equal ones, so the smaller id
+            value = score[np.arange(rows), best]
+            some = value > 0
+            found.append((artists[top:top + rows][some], others[best[some]], value[some]))
+            score[np.arange(rows), best] = 0
+    return tuple(np.concatenate(c) for c in zip(*found)) if found else (artists[:0], artists[:0], np.zeros(0))

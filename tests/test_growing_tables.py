@@ -8,9 +8,10 @@ from __future__ import annotations
 from collections import Counter
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from playstar.operators import models, quality, star
+from playstar.operators import models, pairs, quality, star
 from playstar.plans import incremental
 from playstar.schemas import EVENT_NAMES
 
@@ -50,3 +51,22 @@ def test_batches_stay_few_when_many_files_wait(spark, tmp_path):
     paths = [f"$['{n}']" for n in EVENT_NAMES]
     assert (load.run(lines, paths, max_batches=1), load.run(lines, paths), load.run(lines, paths)) == (1, 5, 0)
     assert sorted(r.userId for r in load.staged().collect()) == list(range(40))
+
+
+def test_artists_are_compared_in_blocks(spark):
+    plays = {(a, u) for u in range(60) for a in range(24) if (u * 7 + a * a) % 5 < 2 or a == u % 24}
+    listeners = {f"A{a}": {u for b, u in plays if a == b} for a in range(24)}
+    rows = spark.createDataFrame([(f"A{a}", u) for a, u in plays] * 2, "artist_id string, user_id int")
+    got = sorted(tuple(r) for r in pairs.artist_similarity(rows, 3, block_entries=40).collect())
+    want = []
+    for a, mine in listeners.items():
+        scored = sorted((-len(mine & other) / len(mine | other), b) for b, other in listeners.items() if b != a and mine & other)
+        want += [(a, rank, b, -score) for rank, (score, b) in enumerate(scored[:3], 1)]
+    assert got == sorted(want)
+
+
+def test_block_holds_few_pairs_at_a_time():
+    left = np.array([u << 32 | a for a in range(5) for u in range(a, 40)])
+    right = np.array([u << 32 | a for a in range(5, 9) for u in range(a, 40)])
+    few, many = (sorted(zip(*pairs.closest_in_block(left, right, 2, cells))) for cells in (3, 1 << 20))
+    assert few == many and few[0] == (0, 5, 35 / 40) and len(few) == 10
