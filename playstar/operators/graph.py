@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playstar.config import stored
 from playstar.operators.activity import session_transitions
 from playstar.operators.keys import with_dense_id
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 1000
+EDGES_PER_PART = 500_000
 
 
 def next_song_transitions(events: DataFrame) -> DataFrame:
@@ -30,49 +32,55 @@ def pagerank(transitions: DataFrame, damping: float = DAMPING, tolerance: float
     nodes without successors spread theirs evenly over all nodes; teleport is
     uniform. Iterates until the summed absolute change is below `tolerance`.
 
-    Each iteration is one distributed join of ranks with edges and one
-    aggregation; the rank table is checkpointed to the shared folder every
-    iteration so the plan does not grow. Only scalars (the dangling mass and
-    the change) come back to the driver.
+    Edges are partitioned by their source once and kept, so an iteration
+    shuffles only ranks and what reaches each node. Its shuffle files are deleted
+    when its ranks are written. Only sums come back to the driver.
+
+    Rank caught in closed loops of songs approaches its limit slowest, by the
+    factor `damping` a step. Every 12th step therefore adds all that such loops
+    of 1, 2 or 4 songs would still gain, judged by the last 4 steps. On any graph
+    the 8 steps between gain more than this can lose.
     """
     spark = transitions.sparkSession
+    transitions = stored(transitions, "rank-transitions")  # read three times
     ends = (
         transitions.select(F.col("from_artist").alias("artist"), F.col("from_song").alias("song"))
         .unionByName(transitions.select(F.col("to_artist").alias("artist"), F.col("to_song").alias("song")))
         .distinct()
     )
-    nodes = with_dense_id(ends, "node", ["artist", "song"]).checkpoint(eager=True)
+    nodes = stored(with_dense_id(ends, "node", ["artist", "song"]), "rank-nodes")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "artist string, song string, rank double")
     src = nodes.select(F.col("node").alias("src"), F.col("artist").alias("from_artist"), F.col("song").alias("from_song"))
     dst = nodes.select(F.col("node").alias("dst"), F.col("artist").alias("to_artist"), F.col("song").alias("to_song"))
-    weighted = transitions.join(src, ["from_artist", "from_song"]).join(dst, ["to_artist", "to_song"]).groupBy(
+    weighted = stored(transitions.join(src, ["from_artist", "from_song"]).join(dst, ["to_artist", "to_song"]).groupBy(
         "src", "dst"
-    ).agg(F.sum("transitions").cast("double").alias("w"))
+    ).agg(F.sum("transitions").cast("double").alias("w")), "rank-edges")
     out_w = weighted.groupBy("src").agg(F.sum("w").alias("__out"))
-    edges = weighted.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("__out")).alias("p")).checkpoint(eager=True)
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")).checkpoint(eager=True)
+    # A row without a share leads each node's own rank to it.
+    own = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(None).cast("double").alias("p"))
+    edges = weighted.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("__out")).alias("p")).unionByName(own)
+    edges = edges.repartition(max(8, (weighted.count() + n) // EDGES_PER_PART), "src").persist()
 
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
-    ranks = ranks.join(has_out, "node", "left").select("node", "rank", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    ranks = ranks.checkpoint(eager=True)
-    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_iterations):
-        base = (1.0 - damping) / n + damping * dangling / n
-        flow = edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.sum(F.col("rank") * F.col("p")).alias("__in"))
-        new = ranks.select("node", "has_out", F.col("rank").alias("__old")).join(flow, "node", "left").select(
-            "node", "has_out", "__old",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("__in"), F.lit(0.0))).alias("rank"),
-        ).checkpoint(eager=True)
-        # One pass gives both the change and the next dangling mass.
-        change, dangling = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("__old"))),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
-        ).first()
-        ranks = new.select("node", "rank", "has_out")
+    is_own = F.col("p").isNull()
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("earlier"))
+    for step in range(1, max_iterations + 1):
+        flow = stored(edges.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+            F.coalesce(F.sum(F.col("rank") * F.col("p")), F.lit(0.0)).alias("__in"),
+            F.sum(F.when(is_own, F.col("rank"))).alias("__old"),
+            F.sum(F.when(is_own, F.col("earlier"))).alias("earlier"),
+        ), "ranks")
+        # What nodes without successors hold is the rank that reached no node.
+        dangling = flow.agg(F.sum("__old") - F.sum("__in")).first()[0]
+        rank = F.lit((1.0 - damping) / n + damping * dangling / n) + F.lit(damping) * F.col("__in")
+        change = flow.agg(F.sum(F.abs(rank - F.col("__old")))).first()[0]
+        earlier = F.col("__old") if step % 12 == 9 else F.col("earlier")
+        if step % 12 == 0 and change >= tolerance and step < max_iterations:
+            rank += (rank - earlier) * F.lit(damping**4 / (1 - damping**4))
+            earlier = F.lit(None).cast("double")
+        ranks = flow.select("node", rank.alias("rank"), earlier.alias("earlier"))
         if change < tolerance:
             break
+    edges.unpersist()
     return ranks.join(nodes, "node").select("artist", "song", "rank")

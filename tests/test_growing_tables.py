@@ -11,7 +11,7 @@ from datetime import datetime
 import numpy as np
 from pyspark.sql import functions as F
 
-from playstar.operators import models, pairs, quality, star
+from playstar.operators import graph, models, pairs, quality, star
 from playstar.plans import incremental
 from playstar.schemas import EVENT_NAMES
 
@@ -70,3 +70,15 @@ def test_block_holds_few_pairs_at_a_time():
     right = np.array([u << 32 | a for a in range(5, 9) for u in range(a, 40)])
     few, many = (sorted(zip(*pairs.closest_in_block(left, right, 2, cells))) for cells in (3, 1 << 20))
     assert few == many and few[0] == (0, 5, 35 / 40) and len(few) == 10
+
+
+def test_rank_of_closed_loops_settles_in_few_steps(spark):
+    edges = [("a", "a"), ("b", "c"), ("c", "b"), ("d", "a"), ("d", "b"), ("e", "d")]
+    transitions = spark.createDataFrame([(x, x, y, y, 1) for x, y in edges], "from_artist string, from_song string, to_artist string, to_song string, transitions bigint")
+    got = {r.song: r.rank for r in graph.pagerank(transitions, max_iterations=30).collect()}
+    e = 0.03
+    d = e + 0.85 * e
+    a = (0.03 + 0.425 * d) / 0.15
+    b = (0.03 + 0.425 * d + 0.85 * 0.03) / (1 - 0.85**2)
+    want = {"a": a, "b": b, "c": 0.03 + 0.85 * b, "d": d, "e": e}
+    assert all(abs(got[s] - want[s]) < 1e-9 for s in want)
