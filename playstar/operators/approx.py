@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation: about 1% error at one sigma.
-LISTENER_RSD = 0.01
+# Log2 of the registers of a listener sketch: about 0.8 % error (one standard error).
+LISTENER_PRECISION = 14
 QUANTILES = [0.5, 0.9, 0.99]
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_listeners_per_song(songplays: DataFrame, rsd: float = LISTENER_RSD) -> DataFrame:
-    """Estimated distinct listeners per song id, one HyperLogLog++ sketch per song merged across tasks."""
+def approx_listeners_per_song(songplays: DataFrame, precision: int = LISTENER_PRECISION) -> DataFrame:
+    """Estimated distinct listeners per song id, one HyperLogLog sketch per song merged across tasks.
+
+    The sketch of a song with few listeners is a short list, and only that of a
+    song with thousands takes its full 8 to 16 KB.
+    """
+    sketch = F.hll_sketch_agg("user_id", precision)
     return (
         songplays.where(F.col("song_id").isNotNull())
         .groupBy("song_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("listeners"))
+        .agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("listeners"))
     )
 
 

@@ -11,7 +11,7 @@ from datetime import datetime
 import numpy as np
 from pyspark.sql import functions as F
 
-from playstar.operators import graph, models, pairs, quality, star
+from playstar.operators import approx, graph, models, pairs, quality, star
 from playstar.plans import incremental
 from playstar.schemas import EVENT_NAMES
 
@@ -82,3 +82,12 @@ def test_rank_of_closed_loops_settles_in_few_steps(spark):
     b = (0.03 + 0.425 * d + 0.85 * 0.03) / (1 - 0.85**2)
     want = {"a": a, "b": b, "c": 0.03 + 0.85 * b, "d": d, "e": e}
     assert all(abs(got[s] - want[s]) < 1e-9 for s in want)
+
+
+def test_listener_sketches_of_small_songs_stay_small(spark):
+    plays = spark.range(30_000).select(F.when(F.col("id") < 20_000, "hit").otherwise(F.concat(F.lit("s"), F.col("id") % 1000)).alias("song_id"), F.col("id").cast("int").alias("user_id"))
+    listeners = approx.approx_listeners_per_song(plays)
+    # Aggregates with fixed registers hold them all for every song.
+    assert "ObjectHashAggregate" in listeners._jdf.queryExecution().executedPlan().toString()
+    got = {r.song_id: r.listeners for r in listeners.collect()}
+    assert abs(got.pop("hit") - 20_000) < 1000 and set(got.values()) == {10} and len(got) == 1000
