@@ -27,6 +27,17 @@ def test_plays_of_a_hit_are_joined_in_parts(spark):
     assert got.count() == plain.count() == 1900 and got.exceptAll(plain).isEmpty()
 
 
+def test_more_plays_are_shared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(star, "PLAYS_PER_TASK", 50)
+    time = F.timestamp_seconds(F.col("id") % 900).cast("timestamp_ntz").alias("ts")
+    events = spark.range(1000).select(time, F.lit(1).alias("userId"), F.lit("free").alias("level"), F.lit(1).alias("sessionId"), F.lit("x").alias("location"), F.lit("y").alias("userAgent"), F.concat(F.lit("s"), F.col("id") % 100).alias("song"), F.lit("a").alias("artist"))
+    songs = spark.range(200).select(F.concat(F.lit("s"), F.col("id") % 100).alias("title"), F.lit("a").alias("artist_name"), F.lit("S").alias("song_id"), F.lit("A").alias("artist_id"))
+    rows = star.songplay_rows(events, songs)
+    assert rows.rdd.getNumPartitions() == 20 and rows.count() == 900
+    fact = star.fact_songplays(events, songs, 5)
+    assert sorted(r.songplay_id for r in fact.collect()) == list(range(5, 905))
+
+
 def test_a_moment_labels_each_month_start_within_thirty_days(spark):
     times = [datetime(2023, 2, 1), datetime(2023, 3, 2, 23), datetime(2023, 3, 3), datetime(2023, 5, 30, 23), datetime(2023, 5, 31), datetime(2024, 3, 1, 12)]
     moments = spark.createDataFrame([*enumerate(times), (0, times[0])], "user_id int, ts timestamp_ntz")
