@@ -42,8 +42,9 @@ def heavy_hitter_songs(songplays: DataFrame, share: float = 0.01) -> DataFrame:
     whose shuffle carries one row per song and task, which is as cheap as a
     sketch here and leaves no band of uncertain songs.
     """
-    total = songplays.agg(F.count(F.lit(1)).alias("__total"))
-    counts = songplays.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count(F.lit(1)).alias("plays_estimate"))
+    each = songplays.groupBy("song_id").agg(F.count(F.lit(1)).alias("plays_estimate")).checkpoint()  # one row per song, read twice
+    total = each.agg(F.sum("plays_estimate").alias("__total"))
+    counts = each.where(F.col("song_id").isNotNull())
     # The total is a single row, so broadcasting it is bounded.
     one = "__one"
     joined = counts.withColumn(one, F.lit(1)).join(F.broadcast(total.withColumn(one, F.lit(1))), one)
