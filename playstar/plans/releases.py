@@ -91,6 +91,12 @@ def _without(a: DataFrame, b: DataFrame, columns: list[str]) -> DataFrame:
     return a.join(b, _alike(a, b, columns), "left_anti")
 
 
+def plays_of(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """The events that can match some of a few songs, found without shuffling the events."""
+    names = songs.select(F.xxhash64("title", "artist_name").alias("name")).distinct()
+    return events.join(F.broadcast(names), F.xxhash64("song", "artist") == F.col("name"), "left_semi")
+
+
 def apply_deliveries(releases: Releases, run: str, log_lines: DataFrame, paths: list[str], song_files: DataFrame) -> None:
     """Bring waiting log and catalogue files into the warehouse and publish the result as one release.
 
@@ -126,10 +132,10 @@ def apply_deliveries(releases: Releases, run: str, log_lines: DataFrame, paths:
         withdrawn = old["staging_events"].join(log_files, "log_file", "left_semi")
         # Only events of the same time, listener and session can support a withdrawn play.
         moments = withdrawn.select("ts", "userId", "sessionId").distinct()
-        support = star.songplay_rows(events.join(moments, _alike(events, moments, moments.columns), "left_semi"), songs)
+        support = star.songplay_rows(events.join(moments, _alike(events, moments, moments.columns), "left_semi").checkpoint(), songs)
         gone = _without(star.songplay_rows(withdrawn, known), support, SONGPLAY_KEY).checkpoint()
         stored = old["songplays"]
-        fresh = star.songplay_rows(new_events, songs).unionByName(star.songplay_rows(events, new_songs)).distinct()
+        fresh = star.songplay_rows(new_events, songs).unionByName(star.songplay_rows(plays_of(events, new_songs), new_songs)).distinct()
         fresh = _without(fresh, stored, SONGPLAY_KEY).checkpoint()
         top = stored.agg(F.max("songplay_id")).first()[0]
         numbered = with_dense_id(fresh, "songplay_id", SONGPLAY_KEY, 0 if top is None else top + 1)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from playstar.operators import approx, graph, models, pairs, quality, star
-from playstar.plans import incremental
+from playstar.plans import incremental, releases
 from playstar.schemas import EVENT_NAMES
 
 
@@ -38,6 +38,14 @@ def test_more_plays_are_shared_by_more_tasks(spark, monkeypatch):
     assert sorted(r.songplay_id for r in fact.collect()) == list(range(5, 905))
 
 
+def test_plays_of_new_songs_are_found_in_place(spark):
+    events = spark.range(1000).select("id", F.concat(F.lit("s"), F.col("id") % 100).alias("song"), F.lit("a").alias("artist"))
+    songs = spark.createDataFrame([("s7", "a"), ("s7", "a"), ("s8", "b"), (None, "a")], "title string, artist_name string")
+    heard = releases.plays_of(events, songs)
+    assert "BroadcastHashJoin" in heard._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in heard.collect()) == list(range(7, 1000, 100))
+
+
 def test_a_moment_labels_each_month_start_within_thirty_days(spark):
     times = [datetime(2023, 2, 1), datetime(2023, 3, 2, 23), datetime(2023, 3, 3), datetime(2023, 5, 30, 23), datetime(2023, 5, 31), datetime(2024, 3, 1, 12)]
     moments = spark.createDataFrame([*enumerate(times), (0, times[0])], "user_id int, ts timestamp_ntz")
